@@ -169,3 +169,12 @@ SELECT k.branch, CAST(n_rows AS BIGINT) AS n_rows, CAST(n_products AS BIGINT) AS
        CAST(n_sources AS BIGINT) AS n_sources, CAST(d.consumers AS BIGINT) AS consumers
 FROM k LEFT JOIN d ON k.branch IS NOT DISTINCT FROM d.branch
 """
+
+CASE_VARIANT_PRODUCTS_SQL = """
+WITH n AS (SELECT DISTINCT product FROM (SELECT product FROM listings UNION ALL
+                                         SELECT product FROM consumption)
+           WHERE product IS NOT NULL),
+     m AS (SELECT product, lower(trim(nfc_normalize(product))) AS normal FROM n)
+SELECT product, normal FROM m
+WHERE normal IN (SELECT normal FROM m GROUP BY normal HAVING COUNT(*) > 1)
+"""
