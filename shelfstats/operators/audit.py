@@ -9,7 +9,7 @@ case, outer space or Unicode form.  Big inputs are reduced to distinct keys
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstats.functions.names import has_outer_space, is_regular_name, normal_name
@@ -57,15 +57,19 @@ def product_name_issues(menu: DataFrame, sales: DataFrame) -> DataFrame:
 def case_variant_products(menu: DataFrame, sales: DataFrame) -> DataFrame:
     """``product, normal``: names equal once case, outer space and form are ignored.
 
-    ``normal`` is the NFC form, stripped and lower-cased.  Names are made
-    distinct before the normalising helper runs, so it sees each name once.
+    ``normal`` is the NFC form, stripped and lower-cased.  Each table is
+    reduced to its distinct names (partial aggregation before the shuffle)
+    before the normalising helper runs, so it sees each name once.  A name
+    group holds only the spellings of one name, so the window that counts
+    spellings per ``normal`` stays small.
     """
-    names = (menu.select("product").union(sales.select("product"))
+    names = (menu.select("product").distinct()
+             .union(sales.select("product").distinct())
              .where(F.col("product").isNotNull()).distinct()
              .withColumn("normal", normal_name("product")))
-    shared = (names.groupBy("normal").agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") > 1).select("normal"))
-    return names.join(shared, "normal", "left_semi").select("product", "normal")
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("normal"))
+    return (names.withColumn("n", spellings).where(F.col("n") > 1)
+            .select("product", "normal"))
 
 
 def source_summary(menu: DataFrame, sales: DataFrame) -> DataFrame:

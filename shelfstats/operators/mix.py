@@ -108,11 +108,12 @@ def product_consumer_profile(sales: DataFrame) -> DataFrame:
     )
 
 
-def approx_consumer_quantiles(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_consumer_quantiles(sales: DataFrame, accuracy: int = 1000) -> DataFrame:
     """``product, q50, q90, q99`` from one mergeable sketch per product.
 
-    Rank error is at most ``n / accuracy``; sketches are built per task and
-    merged, so a product with most of the rows needs no single-task sort.
+    Rank error is at most ``n / accuracy`` (0.1% of a product's rows by
+    default, inside a 1% tolerance); sketches are built per task and merged,
+    so a product with most of the rows needs no single-task sort.
     """
     rows = sales.where(F.col("product").isNotNull() & F.col("consumer").isNotNull())
     q = F.percentile_approx("consumer", [0.5, 0.9, 0.99], accuracy)
@@ -166,6 +167,22 @@ WITH p AS (SELECT product, SUM(consumer) AS consumers FROM consumption GROUP BY
 SELECT brew, flavor, CAST(SUM(consumers) AS BIGINT) AS consumers FROM a GROUP BY brew, flavor
 """
 
+_ATTRS_ALL_SALES = """
+WITH p AS (SELECT product, SUM(consumer) AS consumers FROM consumption GROUP BY product),
+     a AS (SELECT consumers,
+                  CASE WHEN product IS NULL THEN NULL ELSE string_split(product, '_')[1] END AS brew,
+                  CASE WHEN strpos(product, '_') > 0 THEN string_split(product, '_')[2] END AS flavor
+           FROM p)
+"""
+
+BREW_RANKING_ALL_SALES_SQL = _ATTRS_ALL_SALES + """
+SELECT brew, CAST(SUM(consumers) AS BIGINT) AS consumers FROM a GROUP BY brew
+"""
+
+FLAVOR_RANKING_ALL_SALES_SQL = _ATTRS_ALL_SALES + """
+SELECT flavor, CAST(SUM(consumers) AS BIGINT) AS consumers FROM a GROUP BY flavor
+"""
+
 TOP_PRODUCTS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY consumers DESC, product ASC) AS INTEGER) AS rank,
        product, consumers

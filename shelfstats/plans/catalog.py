@@ -45,9 +45,10 @@ def write_table(df: DataFrame, table: str, path: str | None = None,
     return df.sparkSession.table(table)
 
 
-def create_database(spark: SparkSession, name: str) -> None:
-    """Create a namespace if it does not exist."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(name)}")
+def create_database(spark: SparkSession, name: str, path: str | None = None) -> None:
+    """Create a namespace if it does not exist, optionally at ``path``."""
+    location = f" LOCATION {sql_literal(path)}" if path else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(name)}{location}")
 
 
 def create_delimited_table(spark: SparkSession, table: str, columns: str,

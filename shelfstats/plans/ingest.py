@@ -90,7 +90,7 @@ def load_delimited_table(spark: SparkSession, tables_dir: str, database: str | N
     listed by :func:`shelfstats.plans.catalog.list_tables`.
     """
     database = database or fresh_name("shop")
-    catalog.create_database(spark, database)
+    catalog.create_database(spark, database, fresh_dir(spark, database))
     name = f"{database}.{table}"
     catalog.create_delimited_table(spark, name, "product STRING, consumer INT",
                                    path=fresh_dir(spark, table))
@@ -202,8 +202,8 @@ WHERE source = 'b' AND starts_with(file, 'cons_b_')
 """
 
 INGEST_MEMBER_JSON_SQL = """
-WITH v AS (SELECT file, line_no, CAST(doc AS JSON) AS j FROM member_docs
-           WHERE doc <> '' AND json_valid(doc) AND json_type(CAST(doc AS JSON)) = 'OBJECT')
+WITH v AS (SELECT file, line_no, TRY_CAST(doc AS JSON) AS j FROM member_docs
+           WHERE doc <> '' AND json_type(TRY_CAST(doc AS JSON)) = 'OBJECT')
 SELECT file, line_no, j->>'$.firstName' AS first_name, j->>'$.lastName' AS last_name,
        CAST(j->'$.isAlive' AS BOOLEAN) AS is_alive,
        CASE WHEN json_type(j->'$.age') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'$.age' AS BIGINT)

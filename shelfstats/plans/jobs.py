@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfstats.operators import assortment, audit, deliveries, demand, mix, picks, words
-from shelfstats.sources import members, tables
+from shelfstats.sources import landing, members, tables
 
 OVERLAP_LEFT = "Branch1"
 OVERLAP_RIGHT = "Branch8"
@@ -205,6 +205,18 @@ def brew_flavor_totals_all_sales(spark: SparkSession, tables_dir: str) -> DataFr
     return mix.brew_flavor_totals(mix.product_attributes(totals))
 
 
+def brew_ranking_all_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """True consumers per brew, every sales row counted."""
+    totals = mix.product_totals(_sales(spark, tables_dir), dedupe=False)
+    return mix.brew_ranking(mix.product_attributes(totals))
+
+
+def flavor_ranking_all_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """True consumers per flavor, every sales row counted."""
+    totals = mix.product_totals(_sales(spark, tables_dir), dedupe=False)
+    return mix.flavor_ranking(mix.product_attributes(totals))
+
+
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The best sellers by true chain-wide consumers."""
     return mix.top_products(_sales(spark, tables_dir), TOP_K)
@@ -264,6 +276,11 @@ def landing_line_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.landing_line_errors(tables.landing_lines(spark, tables_dir))
 
 
+def quarantined_landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of listing and sales files that ingest rejects, with their kind."""
+    return landing.rejected_lines(tables.landing_lines(spark, tables_dir))
+
+
 def duplicate_file_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files delivered more than once."""
     return deliveries.duplicate_file_deliveries(tables.landing_lines(spark, tables_dir))
@@ -304,6 +321,11 @@ def member_phone_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
         members.parsed_members(tables.member_docs(spark, tables_dir)))
 
 
+def member_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-empty member lines that are not one JSON object."""
+    return members.quarantined_members(members.parsed_members(tables.member_docs(spark, tables_dir)))
+
+
 def members_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member records and living members per state and city."""
     return members.members_by_city(members.parsed_members(tables.member_docs(spark, tables_dir)))

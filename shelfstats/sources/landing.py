@@ -109,6 +109,14 @@ def ingest_listing_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return listing_rows(judged), quarantined(judged)
 
 
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """``kind, file, line_no, value``: invalid lines of the earliest delivery
+    of every ``menu_`` and ``cons_`` file, as ingest quarantines them."""
+    known = lines.where(F.col("file").startswith("menu_") | F.col("file").startswith("cons_"))
+    judged = judged_lines(earliest_deliveries(known))
+    return judged.where(F.col("status") == "invalid").select("kind", "file", "line_no", "value")
+
+
 def delimited_sales_rows(lines: DataFrame) -> DataFrame:
     """``product, consumer`` of every delivery of every ``cons_`` file.
 
@@ -165,6 +173,10 @@ SELECT source, p[1] AS product, p[2] AS branch, file, line_no
 FROM s WHERE kind = 'menu' AND status = 'valid'
 """
 
+QUARANTINED_LANDING_LINES_SQL = _JUDGED + """
+SELECT kind, file, line_no, value FROM s WHERE kind IN ('menu', 'cons') AND status = 'invalid'
+"""
+
 LANDING_LINE_ERRORS_SQL = _JUDGED + """
 SELECT file, kind, CAST(COUNT(*) AS BIGINT) AS n_lines,
        CAST(COUNT(*) FILTER (WHERE status = 'valid') AS BIGINT) AS n_valid,

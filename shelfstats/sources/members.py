@@ -90,8 +90,8 @@ def members_by_city(parsed: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB) over a table named ``member_docs``; a line counts
 # when it is valid JSON whose top-level value is an object.
 _VALID = """
-WITH v AS (SELECT file, line_no, CAST(doc AS JSON) AS j FROM member_docs
-           WHERE doc <> '' AND json_valid(doc) AND json_type(CAST(doc AS JSON)) = 'OBJECT')
+WITH v AS (SELECT file, line_no, TRY_CAST(doc AS JSON) AS j FROM member_docs
+           WHERE doc <> '' AND json_type(TRY_CAST(doc AS JSON)) = 'OBJECT')
 """
 
 MEMBERS_BY_CITY_SQL = _VALID + """
@@ -108,3 +108,8 @@ SELECT file, line_no, CAST(i AS INTEGER) AS position,
 FROM (SELECT file, line_no, j,
              unnest(range(1, CAST(COALESCE(json_array_length(j->'$.phoneNumbers'), 0) AS BIGINT) + 1)) AS i FROM v)
 """
+
+MEMBER_QUARANTINE_SQL = """
+SELECT file, line_no, doc FROM member_docs
+WHERE doc <> '' AND json_type(TRY_CAST(doc AS JSON)) IS DISTINCT FROM 'OBJECT'
+"""

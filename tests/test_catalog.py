@@ -65,7 +65,7 @@ def test_replace_partition_is_idempotent(spark):
 
 def test_delimited_table_appends_and_doubles(spark):
     db = fresh_name("shop")
-    catalog.create_database(spark, db)
+    catalog.create_database(spark, db, fresh_dir(spark, db))
     name = f"{db}.consc"
     catalog.create_delimited_table(spark, name, "product STRING, consumer INT",
                                    path=fresh_dir(spark, "consc"))

@@ -56,6 +56,10 @@ CASES = [
     (jobs.top_words, words.TOP_WORDS_SQL),
     (jobs.tokenize_lines, words.TOKENIZE_LINES_SQL),
     (jobs.members_by_city, members.MEMBERS_BY_CITY_SQL),
+    (jobs.member_quarantine, members.MEMBER_QUARANTINE_SQL),
+    (jobs.brew_ranking_all_sales, mix.BREW_RANKING_ALL_SALES_SQL),
+    (jobs.flavor_ranking_all_sales, mix.FLAVOR_RANKING_ALL_SALES_SQL),
+    (jobs.quarantined_landing_lines, landing.QUARANTINED_LANDING_LINES_SQL),
     (jobs.member_phone_numbers, members.MEMBER_PHONE_NUMBERS_SQL),
 ]
 
