@@ -24,6 +24,12 @@ from shelfstats.workspace import fresh_dir, fresh_name
 PROPERTIES = {"Comment": "this is a comment", "note": "This is a note"}
 
 
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a new table under the work folder and read it back."""
+    name = fresh_name(label)
+    return catalog.write_table(df, name, fresh_dir(df.sparkSession, name))
+
+
 def branch_metrics_report(spark: SparkSession, tables_dir: str, table: str | None = None,
                           path: str | None = None) -> DataFrame:
     """Store every branch's total and most, least and median beverages as a
@@ -51,17 +57,18 @@ def product_mix_report(spark: SparkSession, tables_dir: str, csv_path: str | Non
     """Chain-wide product mix, with the brew-by-flavor cross-tab as CSV.
 
     Per-product totals (one row per product) are stored once; the brew and
-    flavor rankings, the long-form totals and the cross-tab all read that
-    small table.  The CSV folder must not exist yet.
+    flavor rankings (stored as tables), the long-form totals and the
+    cross-tab all read that small table.  The CSV folder must not exist yet.
     """
     csv_path = csv_path or fresh_dir(spark, "brew_flavor_csv")
     products = mix.product_totals(tables.consumption(spark, tables_dir), dedupe)
-    stored = catalog.write_table(mix.product_attributes(products), fresh_name("product_mix"),
-                                 fresh_dir(spark, "product_mix"))
+    stored = _stored(mix.product_attributes(products), "product_mix")
     matrix = mix.brew_flavor_matrix(stored)
     matrix.write.mode("errorifexists").option("header", "true").csv(csv_path)
-    return ProductMix(totals=mix.brew_flavor_totals(stored), brews=mix.brew_ranking(stored),
-                      flavors=mix.flavor_ranking(stored), matrix=matrix, csv_path=csv_path)
+    return ProductMix(totals=mix.brew_flavor_totals(stored),
+                      brews=_stored(mix.brew_ranking(stored), "brew_ranking"),
+                      flavors=_stored(mix.flavor_ranking(stored), "flavor_ranking"),
+                      matrix=matrix, csv_path=csv_path)
 
 
 def brew_flavor_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,11 +98,11 @@ def assortment_report(spark: SparkSession, tables_dir: str,
     read them.  The CSV folder must not exist yet.
     """
     csv_path = csv_path or fresh_dir(spark, "breadth_csv")
-    pairs = catalog.write_table(assortment.distinct_listings(tables.listings(spark, tables_dir)),
-                                fresh_name("listing_pairs"), fresh_dir(spark, "listing_pairs"))
+    pairs = _stored(assortment.distinct_listings(tables.listings(spark, tables_dir)), "listing_pairs")
     breadth = assortment.branch_breadth(pairs)
     breadth.write.mode("errorifexists").option("header", "true").csv(csv_path)
-    return Assortment(breadth=breadth, reach=assortment.product_reach(pairs), csv_path=csv_path)
+    return Assortment(breadth=breadth, reach=_stored(assortment.product_reach(pairs), "product_reach"),
+                      csv_path=csv_path)
 
 
 def assortment_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 Each function turns a streaming DataFrame into the streaming aggregation
 whose updates :mod:`shelfstats.streaming.changelog` stores.  None of them
 uses a watermark by default: the questions count every row however late it
-arrives, so state keeps one entry per key.  Keys are products, branches,
-words or (hour, kind, file), all far fewer than the rows.
+arrives, so state keeps one entry per key.  Keys are products, branches
+(with their distinct products), words or (hour, kind, file), all far fewer
+than the rows.
 """
 
 from __future__ import annotations
@@ -20,18 +21,15 @@ def product_totals(sales: DataFrame) -> DataFrame:
     return sales.groupBy("product").agg(F.sum("consumer").cast("bigint").alias("consumers"))
 
 
-def branch_products(menu: DataFrame) -> DataFrame:
-    """``branch, product, n``: one state entry per distinct listed pair.
+def branch_breadth(menu: DataFrame) -> DataFrame:
+    """``branch, n_products``: distinct products listed per branch.
 
-    The number of distinct products of a branch is the number of its
-    entries; see :func:`branch_breadth_from_pairs`.
+    Streaming deduplication keeps one state entry per ``(branch, product)``
+    pair, so a repeated row never adds; the count per branch is then kept
+    current as new pairs arrive.  A NULL product counts once.
     """
-    return menu.groupBy("branch", "product").agg(F.count(F.lit(1)).alias("n"))
-
-
-def branch_breadth_from_pairs(pairs: DataFrame) -> DataFrame:
-    """``branch, n_products`` from the current ``(branch, product)`` state."""
-    return pairs.groupBy("branch").agg(F.count(F.lit(1)).alias("n_products"))
+    return (menu.dropDuplicates(["branch", "product"])
+            .groupBy("branch").agg(F.count(F.lit(1)).alias("n_products")))
 
 
 def word_counts(lines: DataFrame, text: str = "value") -> DataFrame:

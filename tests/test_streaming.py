@@ -33,10 +33,9 @@ def test_product_totals_stream(spark, small_dir):
 def test_branch_breadth_stream(spark, small_dir):
     from pyspark.sql import functions as F
     menu = tables.listings(spark, small_dir)
-    pairs = run_twice(spark, menu, F.col("source") <= "c", schemas.LISTINGS,
-                      totals.branch_products, ["branch", "product"], ["n"])
-    assert bag(totals.branch_breadth_from_pairs(pairs).collect()) == \
-        bag(assortment.branch_breadth(menu).collect())
+    got = run_twice(spark, menu, F.col("source") <= "c", schemas.LISTINGS,
+                    totals.branch_breadth, ["branch"], ["n_products"])
+    assert bag(got.collect()) == bag(assortment.branch_breadth(menu).collect())
 
 
 def test_word_count_stream(spark, small_dir):
