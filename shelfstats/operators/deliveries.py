@@ -112,7 +112,8 @@ WITH d AS (SELECT file, arrived_at FROM landing_lines GROUP BY file, arrived_at)
                 OR EXISTS (SELECT line_no, value FROM fl WHERE fl.file = d.file
                         EXCEPT SELECT line_no, value FROM landing_lines x
                         WHERE x.file = d.file AND x.arrived_at = d.arrived_at)))
-SELECT file, CAST(n_deliveries AS BIGINT) AS n_deliveries, first_arrival, last_arrival,
+SELECT file, CAST(n_deliveries AS BIGINT) AS n_deliveries,
+       CAST(first_arrival AS TIMESTAMP) AS first_arrival, CAST(last_arrival AS TIMESTAMP) AS last_arrival,
        NOT EXISTS (SELECT 1 FROM diff WHERE diff.file = f.file) AS same_content
 FROM f
 """
@@ -125,7 +126,8 @@ WITH f AS (SELECT file, MIN(arrived_at) AS arrival,
            WHERE len(string_split(file, '_')) >= 3
              AND regexp_full_match(split_part(file, '_', 3), '[0-9]{8}')
            GROUP BY file)
-SELECT a.file, a.kind, a.source, a.file_date, a.arrival, CAST(COUNT(*) AS BIGINT) AS n_overtaken
+SELECT a.file, a.kind, a.source, a.file_date, CAST(a.arrival AS TIMESTAMP) AS arrival,
+       CAST(COUNT(*) AS BIGINT) AS n_overtaken
 FROM f a JOIN f b ON a.kind = b.kind AND a.source = b.source
  AND b.file_date > a.file_date AND b.arrival < a.arrival
 WHERE a.file_date IS NOT NULL
