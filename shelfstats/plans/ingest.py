@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from shelfstats.plans import catalog
 from shelfstats.sources import landing, members, tables
+from shelfstats.sources.files import read_json_lines
 from shelfstats.workspace import fresh_dir, fresh_name
 
 RELOADED_SOURCE = "b"
@@ -186,7 +187,7 @@ def member_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = members.parsed_members(tables.member_docs(spark, tables_dir))
     folder = fresh_dir(spark, "member_lines")
     parsed.where("is_object").select(F.col("doc").alias("value")).write.text(folder)
-    inferred = spark.read.option("mode", "DROPMALFORMED").json(folder).schema
+    inferred = read_json_lines(spark, folder).schema
     rows = [(p, t) for p, t in schema_paths(inferred) if p != members.CORRUPT]
     return spark.createDataFrame(rows, "path string, type string")
 

@@ -19,6 +19,7 @@ from shelfstats.operators import assortment, mix, picks
 from shelfstats.operators.demand import branch_demand
 from shelfstats.plans import catalog, jobs
 from shelfstats.sources import tables
+from shelfstats.sources.files import write_csv
 from shelfstats.workspace import fresh_dir, fresh_name
 
 PROPERTIES = {"Comment": "this is a comment", "note": "This is a note"}
@@ -64,7 +65,7 @@ def product_mix_report(spark: SparkSession, tables_dir: str, csv_path: str | Non
     products = mix.product_totals(tables.consumption(spark, tables_dir), dedupe)
     stored = _stored(mix.product_attributes(products), "product_mix")
     matrix = mix.brew_flavor_matrix(stored)
-    matrix.write.mode("errorifexists").option("header", "true").csv(csv_path)
+    write_csv(matrix, csv_path)
     return ProductMix(totals=mix.brew_flavor_totals(stored),
                       brews=_stored(mix.brew_ranking(stored), "brew_ranking"),
                       flavors=_stored(mix.flavor_ranking(stored), "flavor_ranking"),
@@ -100,7 +101,7 @@ def assortment_report(spark: SparkSession, tables_dir: str,
     csv_path = csv_path or fresh_dir(spark, "breadth_csv")
     pairs = _stored(assortment.distinct_listings(tables.listings(spark, tables_dir)), "listing_pairs")
     breadth = assortment.branch_breadth(pairs)
-    breadth.write.mode("errorifexists").option("header", "true").csv(csv_path)
+    write_csv(breadth, csv_path)
     return Assortment(breadth=breadth, reach=_stored(assortment.product_reach(pairs), "product_reach"),
                       csv_path=csv_path)
 

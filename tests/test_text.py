@@ -51,3 +51,28 @@ def test_text_files_round_trip(spark, tmp_path):
     got = [r.value for r in read_text_files(spark, str(tmp_path)).collect()]
     assert {r.file for r in read_text_files(spark, str(tmp_path)).collect()} == {"memo_9.txt"}
     assert "\n".join(got) == "\n".join(values)
+
+
+def test_delimited_round_trip(spark, tmp_path):
+    from shelfstats.sources.files import read_delimited
+    # Made-up sales lines: a quote, outer spaces, a missing count and a bad count.
+    (tmp_path / "cons.txt").write_text('Hot_Tea,12\n"Mocha",3\n Latte ,\\N\nTea,12x\n', encoding="utf-8")
+    rows = read_delimited(spark, str(tmp_path), "product string, consumer int").collect()
+    assert [(r.product, r.consumer) for r in rows] == \
+        [("Hot_Tea", 12), ('"Mocha"', 3), (" Latte ", None), ("Tea", None)]
+
+
+def test_json_and_csv_round_trip(spark, tmp_path):
+    from shelfstats.sources.files import read_json_lines, write_csv
+    nested = spark.createDataFrame(
+        [("Ana", {"city": "Lowmarsh"}, [{"type": "home", "number": "1"}], [])],
+        "firstName string, address struct<city: string>, "
+        "phoneNumbers array<struct<type: string, number: string>>, children array<string>")
+    nested.write.json(str(tmp_path / "json"))
+    back = read_json_lines(spark, str(tmp_path / "json"))
+    assert back.first().address.city == "Lowmarsh"
+    assert back.first().phoneNumbers[0].type == "home"
+    flat = spark.createDataFrame([("Hot", 3, None), ("Iced", None, 4)], "brew string, Tea int, Cocoa int")
+    write_csv(flat, str(tmp_path / "csv"))
+    again = spark.read.option("header", "true").schema(flat.schema).csv(str(tmp_path / "csv"))
+    assert sorted(again.collect()) == sorted(flat.collect())
