@@ -60,11 +60,12 @@ def late_file_arrivals(lines: DataFrame) -> DataFrame:
     later date in their name; ``n_overtaken`` counts those files.
 
     Counting is done without pairing files with each other.  For a file
-    ``f`` and each later date ``d`` of its kind and source, a query row is
-    placed among the files of date ``d`` ordered by arrival; a running
-    count gives how many of them arrived strictly before ``f``.  Query rows
-    are bounded by files times distinct dates, and each window partition is
-    one (kind, source, date).
+    ``f`` and each later date ``d`` of its kind and source whose first file
+    arrived before ``f``, a query row is placed among the files of date
+    ``d`` ordered by arrival; a running count gives how many of them
+    arrived strictly before ``f``.  Query rows are bounded by files times
+    distinct dates and in practice are only the dates that really overtake
+    ``f``; each window partition is one (kind, source, date).
     """
     parts = F.split(F.col("file"), "_", -1)
     files = (lines.groupBy("file").agg(F.min("arrived_at").alias("arrival"))
@@ -76,9 +77,10 @@ def late_file_arrivals(lines: DataFrame) -> DataFrame:
                             F.try_to_timestamp(F.get("_p", 2), F.lit("yyyyMMdd")))
                      .cast("date").alias("file_date"))
              .where(F.col("file_date").isNotNull()))
-    dates = files.select("kind", "source", F.col("file_date").alias("d")).distinct()
+    dates = (files.groupBy("kind", "source", F.col("file_date").alias("d"))
+             .agg(F.min("arrival").alias("first_arrival")))
     queries = (files.join(dates, ["kind", "source"])
-               .where(F.col("d") > F.col("file_date"))
+               .where((F.col("d") > F.col("file_date")) & (F.col("first_arrival") < F.col("arrival")))
                .select("kind", "source", "d", F.col("arrival").alias("t"), "file",
                        F.lit(1).alias("is_query")))
     points = files.select("kind", "source", F.col("file_date").alias("d"),
