@@ -57,3 +57,13 @@ def test_approx_top_words(spark, small_dir):
     must = {w for w, n in exact.items() if n > tenth + 0.001 * total}
     assert must <= {w for _, w, _ in got}
     assert all(abs(n - exact[w]) <= 0.001 * total for _, w, n in got)
+
+
+def test_approx_product_reach(spark, small_dir):
+    menu = tables.listings(spark, small_dir)
+    exact = {r.product: r.n for r in menu.groupBy("product")
+             .agg(F.count_distinct("branch").alias("n")).collect()}
+    approx = {r.product: r.n_branches for r in assortment.approx_product_reach(menu).collect()}
+    assert set(approx) == set(exact)
+    close = sum(1 for p, n in approx.items() if abs(n - exact[p]) <= max(1, 0.05 * exact[p]))
+    assert close >= 0.99 * len(approx)

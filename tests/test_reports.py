@@ -103,3 +103,73 @@ def test_member_schema_types(spark, small_dir):
 def test_metrics_report_is_stored(spark, small_dir):
     stored = reports.branch_metrics_report(spark, small_dir)
     assert bag(stored.collect()) == bag(jobs.branch_metrics(spark, small_dir).collect())
+
+
+def test_matrix_cells_equal_long_totals(spark, small_dir):
+    report = reports.product_mix_report(spark, small_dir)
+    long = {(r.brew, r.flavor): r.consumers for r in report.totals.collect()}
+    flavors = [c for c in report.matrix.columns if c != "brew"]
+    for row in report.matrix.collect():
+        for flavor in flavors:
+            key = (row["brew"], None if flavor == "null" else flavor)
+            assert row[flavor] == long.get(key)
+
+
+def test_member_schema_matches_python_inference(spark, small_dir):
+    import json
+
+    import duckdb
+
+    def kind(v):
+        if v is None:
+            return None
+        if isinstance(v, bool):
+            return "boolean"
+        if isinstance(v, int):
+            return "bigint"
+        if isinstance(v, float):
+            return "double"
+        if isinstance(v, str):
+            return "string"
+        if isinstance(v, dict):
+            return "struct"
+        return "array"
+
+    def widen(a, b):
+        if a is None or a == b:
+            return b if a is None else a
+        if b is None:
+            return a
+        if {a, b} == {"bigint", "double"}:
+            return "double"
+        return "string"
+
+    seen: dict = {}
+    elements: dict = {}
+
+    def walk(obj, prefix):
+        for k, v in obj.items():
+            path = prefix + k
+            seen[path] = widen(seen.get(path), kind(v)) if path in seen else kind(v)
+            if isinstance(v, dict):
+                walk(v, path + ".")
+            elif isinstance(v, list):
+                for item in v:
+                    elements[path] = widen(elements.get(path), kind(item))
+                    if isinstance(item, dict):
+                        walk(item, path + "[].")
+    docs = duckdb.sql(f"SELECT doc FROM '{small_dir}/member_docs.parquet'").fetchall()
+    for (doc,) in docs:
+        try:
+            obj = json.loads(doc)
+        except ValueError:
+            continue
+        if isinstance(obj, dict):
+            walk(obj, "")
+    want = {}
+    for path, t in seen.items():
+        if t == "array":
+            t = f"array<{elements.get(path) or 'string'}>"
+        want[path] = t or "string"
+    got = {r.path: r.type for r in ingest.member_schema(spark, small_dir).collect()}
+    assert got == want
