@@ -281,6 +281,11 @@ def quarantined_landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame
     return landing.rejected_lines(tables.landing_lines(spark, tables_dir))
 
 
+def rejections_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected delivered lines per kind and broken rule."""
+    return landing.rejections_by_reason(tables.landing_lines(spark, tables_dir))
+
+
 def duplicate_file_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files delivered more than once."""
     return deliveries.duplicate_file_deliveries(tables.landing_lines(spark, tables_dir))

@@ -117,6 +117,34 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return judged.where(F.col("status") == "invalid").select("kind", "file", "line_no", "value")
 
 
+def rejection_reason(judged: DataFrame) -> DataFrame:
+    """Add ``reason``: the first rule an invalid line breaks.
+
+    ``kind`` (a file that is neither ``menu_`` nor ``cons_``), ``fields``
+    (not exactly two comma-separated fields), ``product`` (empty or ``\\N``
+    product), ``count`` (a sales count that is not ``\\N`` or a 32-bit
+    integer) or ``branch`` (a listing branch that is not ``Branch<digits>``).
+    Valid and skipped lines get NULL.
+    """
+    first, second = F.col("product"), F.col("_second")
+    reason = (F.when(F.col("status") != "invalid", F.lit(None))
+              .when(F.col("kind") == "other", F.lit("kind"))
+              .when(F.size("_parts") != 2, F.lit("fields"))
+              .when((first == "") | (first == NULL_MARK), F.lit("product"))
+              .when(F.col("kind") == "cons", F.lit("count"))
+              .otherwise(F.lit("branch")))
+    return judged.withColumn("reason", reason)
+
+
+def rejections_by_reason(lines: DataFrame) -> DataFrame:
+    """``kind, reason, n_lines, n_files``: rejected lines of each file's
+    earliest delivery, grouped by the rule they break."""
+    judged = rejection_reason(judged_lines(earliest_deliveries(lines)))
+    return (judged.where(F.col("status") == "invalid")
+            .groupBy("kind", "reason")
+            .agg(F.count(F.lit(1)).alias("n_lines"), F.count_distinct("file").alias("n_files")))
+
+
 def delimited_sales_rows(lines: DataFrame) -> DataFrame:
     """``product, consumer`` of every delivery of every ``cons_`` file.
 
@@ -177,6 +205,16 @@ QUARANTINED_LANDING_LINES_SQL = _JUDGED + """
 SELECT kind, file, line_no, value FROM s WHERE kind IN ('menu', 'cons') AND status = 'invalid'
 """
 
+REJECTIONS_BY_REASON_SQL = _JUDGED + """
+SELECT kind,
+       CASE WHEN kind = 'other' THEN 'kind'
+            WHEN len(p) <> 2 THEN 'fields'
+            WHEN p[1] = '' OR p[1] = '\\N' THEN 'product'
+            WHEN kind = 'cons' THEN 'count' ELSE 'branch' END AS reason,
+       CAST(COUNT(*) AS BIGINT) AS n_lines, CAST(COUNT(DISTINCT file) AS BIGINT) AS n_files
+FROM s WHERE status = 'invalid' GROUP BY 1, 2
+"""
+
 LANDING_LINE_ERRORS_SQL = _JUDGED + """
 SELECT file, kind, CAST(COUNT(*) AS BIGINT) AS n_lines,
        CAST(COUNT(*) FILTER (WHERE status = 'valid') AS BIGINT) AS n_valid,

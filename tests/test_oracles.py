@@ -60,6 +60,7 @@ CASES = [
     (jobs.brew_ranking_all_sales, mix.BREW_RANKING_ALL_SALES_SQL),
     (jobs.flavor_ranking_all_sales, mix.FLAVOR_RANKING_ALL_SALES_SQL),
     (jobs.quarantined_landing_lines, landing.QUARANTINED_LANDING_LINES_SQL),
+    (jobs.rejections_by_reason, landing.REJECTIONS_BY_REASON_SQL),
     (jobs.member_phone_numbers, members.MEMBER_PHONE_NUMBERS_SQL),
 ]
 
