@@ -173,3 +173,12 @@ def test_member_schema_matches_python_inference(spark, small_dir):
         want[path] = t or "string"
     got = {r.path: r.type for r in ingest.member_schema(spark, small_dir).collect()}
     assert got == want
+
+
+def test_command_line_runs_a_job(spark, small_dir, tmp_path, capsys):
+    from shelfstats.__main__ import available_jobs, main
+    assert {"branch_metrics", "product_mix_report", "ingest_member_json"} <= set(available_jobs())
+    assert main(["top_products", small_dir, "--out", str(tmp_path / "top")]) == 0
+    assert spark.read.parquet(str(tmp_path / "top")).count() == 10
+    assert main(["store_overlap", small_dir, "--show", "2"]) == 0
+    assert "product" in capsys.readouterr().out
