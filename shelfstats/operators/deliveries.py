@@ -25,34 +25,28 @@ def duplicate_file_deliveries(lines: DataFrame) -> DataFrame:
     """Files delivered more than once, with first and last arrival and
     whether every delivery holds exactly the lines of the first.
 
-    A delivery is one ``(file, arrived_at)``.  Content is compared exactly,
-    not by hash: lines of later deliveries are joined to the first
-    delivery's lines on ``(file, line_no)`` and values compared.  Only files
-    with two or more deliveries take part in that join.
+    A delivery is one ``(file, arrived_at)`` and holds each line number at
+    most once.  All deliveries of a file are identical exactly when every
+    line number of the file appears in every delivery and always with the
+    same text, so content is compared without joining deliveries: per
+    ``(file, line_no)`` the number of deliveries holding it and whether its
+    smallest and largest text are equal, then per file.
     """
-    sizes = lines.groupBy("file", "arrived_at").agg(F.count(F.lit(1)).alias("n"))
-    per_file = (sizes.groupBy("file")
-                .agg(F.count(F.lit(1)).alias("n_deliveries"),
+    per_file = (lines.groupBy("file")
+                .agg(F.count_distinct("arrived_at").alias("n_deliveries"),
                      F.min("arrived_at").alias("first_arrival"),
-                     F.max("arrived_at").alias("last_arrival"),
-                     F.min_by("n", "arrived_at").alias("n_first"))
+                     F.max("arrived_at").alias("last_arrival"))
                 .where(F.col("n_deliveries") >= 2))
-    repeated = lines.join(per_file.select("file", "first_arrival"), "file", "inner")
-    first = (repeated.where(F.col("arrived_at") == F.col("first_arrival"))
-             .select("file", "line_no", F.col("value").alias("first_value")))
-    later = repeated.where(F.col("arrived_at") != F.col("first_arrival"))
-    matched = (later.join(first, ["file", "line_no"], "left")
-               .groupBy("file", "arrived_at")
-               .agg(F.count(F.lit(1)).alias("n"),
-                    F.count_if(F.col("value").eqNullSafe(F.col("first_value"))
-                               & F.col("first_value").isNotNull()).alias("n_same")))
-    verdict = (matched.join(per_file.select("file", "n_first"), "file")
+    per_line = (lines.join(per_file.select("file"), "file", "left_semi")
+                .groupBy("file", "line_no")
+                .agg(F.count(F.lit(1)).alias("n"),
+                     (F.min("value") == F.max("value")).alias("same")))
+    verdict = (per_line.join(per_file.select("file", "n_deliveries"), "file")
                .groupBy("file")
-               .agg(F.bool_and((F.col("n") == F.col("n_first"))
-                               & (F.col("n_same") == F.col("n_first"))).alias("same_content")))
-    return (per_file.join(verdict, "file", "left")
-            .select("file", "n_deliveries", "first_arrival", "last_arrival",
-                    F.coalesce("same_content", F.lit(False)).alias("same_content")))
+               .agg(F.bool_and((F.col("n") == F.col("n_deliveries")) & F.col("same"))
+                    .alias("same_content")))
+    return (per_file.join(verdict, "file")
+            .select("file", "n_deliveries", "first_arrival", "last_arrival", "same_content"))
 
 
 def late_file_arrivals(lines: DataFrame) -> DataFrame:

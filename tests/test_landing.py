@@ -120,3 +120,27 @@ def test_late_arrivals_count_overtaking_files(spark):
         if n:
             brute[f] = n
     assert got == brute == {"cons_a_20260101_1.txt": 2}
+
+
+def test_duplicate_deliveries_compare_content(spark):
+    from shelfstats.operators.deliveries import duplicate_file_deliveries
+    later, last = T1, T1 + datetime.timedelta(days=1)
+    base = [(1, "a,1"), (2, "b,2")]
+    deliveries = {
+        "cons_a_20260101_1.txt": [(T0, base), (later, base)],
+        "cons_a_20260101_2.txt": [(T0, base), (later, [(1, "a,1"), (2, "b,3")])],
+        "cons_a_20260101_3.txt": [(T0, base), (later, base + [(3, "c,3")]), (last, base)],
+        "cons_a_20260101_4.txt": [(T0, base + [(3, "c,3")]), (later, base)],
+        "cons_a_20260101_5.txt": [(T0, base)],
+    }
+    rows = [(f, n, v, t) for f, ds in deliveries.items() for t, lines in ds for n, v in lines]
+    got = {r.file: (r.n_deliveries, r.same_content, r.first_arrival, r.last_arrival)
+           for r in duplicate_file_deliveries(frame(spark, rows)).collect()}
+    want = {}
+    for f, ds in deliveries.items():
+        if len(ds) >= 2:
+            first = set(ds[0][1])
+            same = all(set(lines) == first for _, lines in ds)
+            want[f] = (len(ds), same, min(t for t, _ in ds), max(t for t, _ in ds))
+    assert got == want
+    assert [f for f, v in got.items() if v[1]] == ["cons_a_20260101_1.txt"]
