@@ -5,7 +5,8 @@
 
 With ``--out`` the result is written as Parquet to a new folder; otherwise
 the first rows are printed.  The session comes from ``spark-submit`` or the
-environment, so cluster settings stay with the caller.
+environment, so cluster settings stay with the caller; a batch run starts no
+web UI.
 """
 
 from __future__ import annotations
@@ -59,7 +60,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in found or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing TABLES_DIR; see --list")
-    spark = SparkSession.builder.appName(f"shelfstats-{args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"shelfstats-{args.job}")
+             .config("spark.ui.enabled", "false").getOrCreate())
     result = as_frame(spark, found[args.job](spark, args.tables_dir))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
