@@ -70,3 +70,17 @@ def test_incremental_load_skips_late_redelivery(spark):
     assert got == want and len(got) == 3
     quarantine = spark.read.parquet(f"{root}/out/quarantine").collect()
     assert [(r.file, r.line_no) for r in quarantine] == [("menu_a_20260101_1.txt", 2)]
+
+
+def test_runs_resume_from_checkpoint(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from shelfstats.streaming import runs
+    lines = tables.text_lines(spark, small_dir)
+    root = fresh_dir(spark, "runs")
+    first = F.col("line_no") % 2 == 0
+    for part in (lines.where(first), lines.where(~first)):
+        part.write.mode("append").parquet(f"{root}/in")
+        runs.run_word_count(spark, f"{root}/in", f"{root}/out", f"{root}/cp").awaitTermination()
+    assert bag(runs.current_word_count(spark, f"{root}/out").collect()) == \
+        bag(words.word_count(lines).collect())
