@@ -78,7 +78,7 @@ def test_runs_resume_from_checkpoint(spark, small_dir):
     from shelfstats.streaming import runs
     lines = tables.text_lines(spark, small_dir)
     root = fresh_dir(spark, "runs")
-    first = F.col("line_no") % 2 == 0
+    first = F.col("line_no") <= 5
     for part in (lines.where(first), lines.where(~first)):
         part.write.mode("append").parquet(f"{root}/in")
         runs.run_word_count(spark, f"{root}/in", f"{root}/out", f"{root}/cp").awaitTermination()
