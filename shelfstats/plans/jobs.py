@@ -331,6 +331,12 @@ def member_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return members.quarantined_members(members.parsed_members(tables.member_docs(spark, tables_dir)))
 
 
+def members_by_favorite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members per favourite beverage with that beverage's chain-wide consumers."""
+    return members.members_by_favorite(members.parsed_members(tables.member_docs(spark, tables_dir)),
+                                       _sales(spark, tables_dir))
+
+
 def members_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member records and living members per state and city."""
     return members.members_by_city(members.parsed_members(tables.member_docs(spark, tables_dir)))

@@ -87,6 +87,22 @@ def members_by_city(parsed: DataFrame) -> DataFrame:
                  F.count_if(F.col("m.isAlive")).alias("n_alive")))
 
 
+def members_by_favorite(parsed: DataFrame, sales: DataFrame) -> DataFrame:
+    """``favorite, n_members, consumers``: members per favourite beverage and
+    that beverage's true chain-wide consumers (NULL if it never sold).
+
+    Sales are summed per product before the join, so only one row per
+    product meets the member counts.
+    """
+    fans = (parsed.where("is_object").where(F.col("m.favorite").isNotNull())
+            .groupBy(F.col("m.favorite").alias("favorite"))
+            .agg(F.count(F.lit(1)).alias("n_members")))
+    sold = (sales.where(F.col("product").isNotNull())
+            .groupBy(F.col("product").alias("favorite"))
+            .agg(F.sum("consumer").cast("bigint").alias("consumers")))
+    return fans.join(sold, "favorite", "left")
+
+
 # Reference SQL (DuckDB) over a table named ``member_docs``; a line counts
 # when it is valid JSON whose top-level value is an object.
 _VALID = """
@@ -113,3 +129,14 @@ MEMBER_QUARANTINE_SQL = """
 SELECT file, line_no, doc FROM member_docs
 WHERE doc <> '' AND json_type(TRY_CAST(doc AS JSON)) IS DISTINCT FROM 'OBJECT'
 """
+
+MEMBERS_BY_FAVORITE_SQL = """
+WITH v AS (SELECT TRY_CAST(doc AS JSON) AS j FROM member_docs
+           WHERE doc <> '' AND json_type(TRY_CAST(doc AS JSON)) = 'OBJECT'),
+     f AS (SELECT j->>'$.favorite' AS favorite, COUNT(*) AS n_members FROM v
+           WHERE j->>'$.favorite' IS NOT NULL GROUP BY 1),
+     s AS (SELECT product, SUM(consumer) AS consumers FROM consumption
+           WHERE product IS NOT NULL GROUP BY product)
+SELECT f.favorite, CAST(f.n_members AS BIGINT) AS n_members, CAST(s.consumers AS BIGINT) AS consumers
+FROM f LEFT JOIN s ON f.favorite = s.product
+"""

@@ -61,6 +61,7 @@ CASES = [
     (jobs.flavor_ranking_all_sales, mix.FLAVOR_RANKING_ALL_SALES_SQL),
     (jobs.quarantined_landing_lines, landing.QUARANTINED_LANDING_LINES_SQL),
     (jobs.rejections_by_reason, landing.REJECTIONS_BY_REASON_SQL),
+    (jobs.members_by_favorite, members.MEMBERS_BY_FAVORITE_SQL),
     (jobs.member_phone_numbers, members.MEMBER_PHONE_NUMBERS_SQL),
 ]
 
