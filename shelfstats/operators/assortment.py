@@ -124,7 +124,7 @@ def approx_product_reach(menu: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("branch", rsd).cast("bigint").alias("n_branches"))
 
 
-# Reference SQL (DuckDB) over a table named ``listings``.
+# Expected-result SQL (DuckDB) over a table named ``listings``.
 BRANCH_LISTINGS_SQL = "SELECT source, product, branch FROM listings WHERE branch = 'Branch1'"
 
 EXCLUDE_PRODUCT_SQL = """

@@ -115,7 +115,7 @@ def branch_scorecard(menu: DataFrame, sales: DataFrame) -> DataFrame:
                          "n_sources", "consumers")
 
 
-# Reference SQL (DuckDB) over ``listings`` and ``consumption``.
+# Expected-result SQL (DuckDB) over ``listings`` and ``consumption``.
 UNSOLD_LISTINGS_SQL = """
 SELECT DISTINCT l.source, l.product, l.branch FROM listings l
 WHERE l.product IS NOT NULL AND NOT EXISTS (

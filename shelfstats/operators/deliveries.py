@@ -93,7 +93,7 @@ def late_file_arrivals(lines: DataFrame) -> DataFrame:
                     F.col("n_overtaken").cast("bigint").alias("n_overtaken")))
 
 
-# Reference SQL (DuckDB) over a table named ``landing_lines``.
+# Expected-result SQL (DuckDB) over a table named ``landing_lines``.
 DUPLICATE_FILE_DELIVERIES_SQL = """
 WITH d AS (SELECT file, arrived_at FROM landing_lines GROUP BY file, arrived_at),
      f AS (SELECT file, COUNT(*) AS n_deliveries, MIN(arrived_at) AS first_arrival,

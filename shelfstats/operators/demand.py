@@ -66,7 +66,7 @@ def chain_total(sales: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the demand analyses, over tables named
+# Expected-result SQL (DuckDB) for the demand analyses, over tables named
 # ``listings`` and ``consumption``.
 SOURCE_PRODUCT_TOTALS_SQL = """
 SELECT source, product, CAST(SUM(consumer) AS BIGINT) AS consumers

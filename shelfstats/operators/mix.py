@@ -124,7 +124,7 @@ def approx_consumer_quantiles(sales: DataFrame, accuracy: int = 1000) -> DataFra
                     F.col("q")[2].cast("int").alias("q99")))
 
 
-# Reference SQL (DuckDB) over a table named ``consumption``.  Brew is the
+# Expected-result SQL (DuckDB) over a table named ``consumption``.  Brew is the
 # text before the first '_'; flavor the text between the first and second.
 _ATTRS = """
 WITH p AS (SELECT product, SUM(consumer) AS consumers

@@ -121,7 +121,7 @@ WITH t AS (SELECT source, product, SUM(consumer) AS consumers
            FROM listings l JOIN t ON l.source = t.source AND l.product = t.product)
 """
 
-# Reference SQL (DuckDB) for the per-branch picks.
+# Expected-result SQL (DuckDB) for the per-branch picks.
 MOST_CONSUMED_SQL = _DEMAND_CTE + """
 SELECT branch, product, consumers FROM (
   SELECT *, row_number() OVER (PARTITION BY branch

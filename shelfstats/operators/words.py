@@ -54,7 +54,7 @@ def approx_top_words(lines: DataFrame, k: int = 10, max_items: int = 16384,
                         F.col("item.count").cast("bigint").alias("n"))
 
 
-# Reference SQL (DuckDB) over a table named ``text_lines``.  Words are the
+# Expected-result SQL (DuckDB) over a table named ``text_lines``.  Words are the
 # non-empty pieces of the text split on space, line feed and carriage return.
 _TOKENS = """
 WITH t AS (SELECT file, line_no,

@@ -193,7 +193,7 @@ def member_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) over ``consumption``, ``landing_lines`` and
+# Expected-result SQL (DuckDB) over ``consumption``, ``landing_lines`` and
 # ``member_docs``.
 RELOAD_SOURCE_PARTITION_SQL = """
 SELECT source, product, consumer FROM consumption WHERE source <> 'b'

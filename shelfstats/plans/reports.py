@@ -208,7 +208,7 @@ def partition_sales_by_source(spark: SparkSession, tables_dir: str,
                                      fresh_dir(spark, table))
 
 
-# Reference SQL (DuckDB) for the stored outputs, over ``listings`` and
+# Expected-result SQL (DuckDB) for the stored outputs, over ``listings`` and
 # ``consumption``.
 PARTITION_CONSUMPTION_BY_SOURCE_SQL = "SELECT source, product, consumer FROM consumption"
 

@@ -165,7 +165,7 @@ def delimited_sales_rows(lines: DataFrame) -> DataFrame:
                     int32_or_null(F.coalesce(F.get(F.col("_parts"), 1), F.lit(""))).alias("consumer")))
 
 
-# Reference SQL (DuckDB) over a table named ``landing_lines``.  ``c`` holds
+# Expected-result SQL (DuckDB) over a table named ``landing_lines``.  ``c`` holds
 # each earliest delivery's lines with BOM and carriage return dropped.
 _JUDGED = """
 WITH e AS (SELECT file, MIN(arrived_at) AS arrived_at FROM landing_lines GROUP BY file),

@@ -103,7 +103,7 @@ def members_by_favorite(parsed: DataFrame, sales: DataFrame) -> DataFrame:
     return fans.join(sold, "favorite", "left")
 
 
-# Reference SQL (DuckDB) over a table named ``member_docs``; a line counts
+# Expected-result SQL (DuckDB) over a table named ``member_docs``; a line counts
 # when it is valid JSON whose top-level value is an object.
 _VALID = """
 WITH v AS (SELECT file, line_no, TRY_CAST(doc AS JSON) AS j FROM member_docs

@@ -1,4 +1,4 @@
-"""Each read-only job against its reference SQL run in DuckDB, on the
+"""Each read-only job against its expected-result SQL run in DuckDB, on the
 smallest tables and on the copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
