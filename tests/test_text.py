@@ -76,3 +76,20 @@ def test_json_and_csv_round_trip(spark, tmp_path):
     write_csv(flat, str(tmp_path / "csv"))
     again = spark.read.option("header", "true").schema(flat.schema).csv(str(tmp_path / "csv"))
     assert sorted(again.collect()) == sorted(flat.collect())
+
+
+def test_partitioned_text_files_keep_line_order(spark, tmp_path, small_dir):
+    from pyspark.sql import functions as F
+
+    from shelfstats.sources import tables
+    lines = tables.text_lines(spark, small_dir)
+    folder = str(tmp_path / "memos")
+    (lines.repartition("file").sortWithinPartitions("file", "line_no")
+     .select("file", "value").write.partitionBy("file").option("lineSep", "\n").text(folder))
+    back = read_text_files(spark, folder)
+    expected = {}
+    for r in lines.orderBy("file", "line_no").collect():
+        expected.setdefault(r.file, []).append(r.value)
+    for name in sorted(expected)[:3]:
+        got = [r.value for r in back.where(F.col("file") == name).collect()]
+        assert "\n".join(got) == "\n".join(expected[name])
