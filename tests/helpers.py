@@ -37,12 +37,3 @@ def duck(tables_dir: str, sql: str) -> list:
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
     return bag(con.execute(sql).fetchall())
-
-
-def duck_rows(sql: str, views: dict) -> list:
-    """Run ``sql`` in DuckDB over small in-memory tables ``{name: (columns, rows)}``."""
-    import pandas as pd
-    con = duckdb.connect()
-    for name, (cols, rows) in views.items():
-        con.register(name, pd.DataFrame(rows, columns=cols))
-    return bag(con.execute(sql).fetchall())
