@@ -49,6 +49,20 @@ def product_attributes(ranking: DataFrame) -> DataFrame:
                           flavor("product").alias("flavor"))
 
 
+def sale_attributes(sales: DataFrame, dedupe: bool = True) -> DataFrame:
+    """``consumers, brew, flavor`` per sale (or per distinct sale).
+
+    Brew and flavor are functions of the product name, so totals by brew
+    or flavor can be summed straight from the sales without first summing
+    per product: the same answer with one shuffle fewer.  Feed the result
+    to :func:`brew_ranking`, :func:`flavor_ranking` or
+    :func:`brew_flavor_totals` like :func:`product_attributes`.
+    """
+    rows = distinct_sales_rows(sales) if dedupe else sales
+    return rows.select(F.col("consumer").cast("bigint").alias("consumers"),
+                       brew("product").alias("brew"), flavor("product").alias("flavor"))
+
+
 def _ranked(attributes: DataFrame, key: str) -> DataFrame:
     return (attributes.groupBy(key).agg(F.sum("consumers").alias("consumers"))
             .orderBy(F.col("consumers").desc_nulls_last(), F.col(key).asc_nulls_last()))

@@ -186,35 +186,32 @@ def product_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def brew_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consumers per brew."""
-    return mix.brew_ranking(product_attributes(spark, tables_dir))
+    return mix.brew_ranking(mix.sale_attributes(_sales(spark, tables_dir)))
 
 
 def flavor_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consumers per flavor."""
-    return mix.flavor_ranking(product_attributes(spark, tables_dir))
+    return mix.flavor_ranking(mix.sale_attributes(_sales(spark, tables_dir)))
 
 
 def brew_flavor_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consumers per (brew, flavor), the long form of the cross-tab."""
-    return mix.brew_flavor_totals(product_attributes(spark, tables_dir))
+    return mix.brew_flavor_totals(mix.sale_attributes(_sales(spark, tables_dir)))
 
 
 def brew_flavor_totals_all_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """True consumers per (brew, flavor)."""
-    totals = mix.product_totals(_sales(spark, tables_dir), dedupe=False)
-    return mix.brew_flavor_totals(mix.product_attributes(totals))
+    return mix.brew_flavor_totals(mix.sale_attributes(_sales(spark, tables_dir), dedupe=False))
 
 
 def brew_ranking_all_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """True consumers per brew, every sales row counted."""
-    totals = mix.product_totals(_sales(spark, tables_dir), dedupe=False)
-    return mix.brew_ranking(mix.product_attributes(totals))
+    return mix.brew_ranking(mix.sale_attributes(_sales(spark, tables_dir), dedupe=False))
 
 
 def flavor_ranking_all_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """True consumers per flavor, every sales row counted."""
-    totals = mix.product_totals(_sales(spark, tables_dir), dedupe=False)
-    return mix.flavor_ranking(mix.product_attributes(totals))
+    return mix.flavor_ranking(mix.sale_attributes(_sales(spark, tables_dir), dedupe=False))
 
 
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:

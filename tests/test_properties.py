@@ -85,6 +85,10 @@ def test_mix_and_assortment_invariants(spark, menu, sales):
     grand = sum(v for v in ranked.values() if v is not None)
     for table in (mix.brew_ranking(attrs), mix.flavor_ranking(attrs), mix.brew_flavor_totals(attrs)):
         assert sum(r.consumers or 0 for r in table.collect()) == grand
+    direct = mix.sale_attributes(s)
+    for build in (mix.brew_ranking, mix.flavor_ranking, mix.brew_flavor_totals):
+        assert sorted(map(tuple, build(direct).collect()), key=lambda r: tuple(map(key, r))) == \
+            sorted(map(tuple, build(attrs).collect()), key=lambda r: tuple(map(key, r)))
     breadth = sum(r.n_products for r in assortment.branch_breadth(m).collect())
     reach = sum(r.n_branches for r in assortment.product_reach(m).collect())
     assert breadth == reach == len({(p, b) for _, p, b in menu})
