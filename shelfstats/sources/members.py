@@ -33,8 +33,12 @@ def parsed_members(docs: DataFrame) -> DataFrame:
               .withColumn("m", F.from_json("doc", MEMBER_JSON_SCHEMA,
                                            {"columnNameOfCorruptRecord": CORRUPT,
                                             "mode": "PERMISSIVE"})))
+    # Spark's parser stops after the first complete object, so text after
+    # it would go unnoticed; a line must also end where its object ends.
+    whole = F.trim(F.col("doc"))
     return parsed.withColumn("is_object", F.col("m").isNotNull()
-                             & F.col(f"m.{CORRUPT}").isNull())
+                             & F.col(f"m.{CORRUPT}").isNull()
+                             & whole.startswith("{") & whole.endswith("}"))
 
 
 def _age() -> F.Column:

@@ -64,3 +64,12 @@ def test_schema_paths_walk_nested_fields():
     assert ingest.schema_paths(schema) == [
         ("a", "bigint"), ("b", "struct"), ("b.c", "string"),
         ("p", "array<struct>"), ("p[].t", "boolean"), ("k", "array<string>")]
+
+
+def test_trailing_text_is_quarantined(spark):
+    # Made-up lines: one object with trailing text, one clean object.
+    rows = [("members_2.json", 1, '{"firstName": "Ana"} trailing'),
+            ("members_2.json", 2, ' {"firstName": "Bo"} ')]
+    parsed = members.parsed_members(spark.createDataFrame(rows, schemas.MEMBER_DOCS))
+    assert [r.line_no for r in members.quarantined_members(parsed).collect()] == [1]
+    assert [r.first_name for r in members.flatten_members(parsed).collect()] == ["Bo"]
