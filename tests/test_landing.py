@@ -43,7 +43,12 @@ def expected(kind: str, lines: list[str]):
             valid.append((parts[0], value, n))
         else:
             bad.append((n, raw))
-    return sorted(valid), sorted(bad), skipped
+    return safe_sorted(valid), safe_sorted(bad), skipped
+
+
+def safe_sorted(rows):
+    """Sort tuples that may hold NULLs next to numbers."""
+    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
 def frame(spark, rows):
@@ -56,8 +61,8 @@ def test_sales_lines_match_rules(spark):
     rows += [("cons_b_20260101_1.txt", i + 1, v, T1) for i, v in enumerate(CONS_LINES)]
     good, bad = landing.ingest_sales_files(frame(spark, rows))
     want_valid, want_bad, _ = expected("cons", CONS_LINES)
-    assert sorted((r.product, r.consumer, r.line_no) for r in good.collect()) == want_valid
-    assert sorted((r.line_no, r.value) for r in bad.collect()) == want_bad
+    assert safe_sorted((r.product, r.consumer, r.line_no) for r in good.collect()) == want_valid
+    assert safe_sorted((r.line_no, r.value) for r in bad.collect()) == want_bad
     assert {r.source for r in good.collect()} == {"b"}
 
 
@@ -65,8 +70,8 @@ def test_listing_lines_match_rules(spark):
     rows = [("menu_a_20260101_1.txt", i + 1, v, T0) for i, v in enumerate(MENU_LINES)]
     good, bad = landing.ingest_listing_files(frame(spark, rows))
     want_valid, want_bad, _ = expected("menu", MENU_LINES)
-    assert sorted((r.product, r.branch, r.line_no) for r in good.collect()) == want_valid
-    assert sorted((r.line_no, r.value) for r in bad.collect()) == want_bad
+    assert safe_sorted((r.product, r.branch, r.line_no) for r in good.collect()) == want_valid
+    assert safe_sorted((r.line_no, r.value) for r in bad.collect()) == want_bad
 
 
 def test_line_outcomes_add_up(spark):
@@ -144,3 +149,34 @@ def test_duplicate_deliveries_compare_content(spark):
             want[f] = (len(ds), same, min(t for t, _ in ds), max(t for t, _ in ds))
     assert got == want
     assert [f for f, v in got.items() if v[1]] == ["cons_a_20260101_1.txt"]
+
+
+PIECES = ["Hot_Tea", "Branch", "Branch7", "branch3", ",", ",", "\\N", "-", "12", "2147483648",
+          "0", " ", '"', "x", "\r", "\ufeff", "1.5", "product", "consumer"]
+
+
+def _lines():
+    from hypothesis import strategies as st
+    line = st.lists(st.sampled_from(PIECES), min_size=0, max_size=6).map("".join)
+    return st.lists(line, min_size=1, max_size=12)
+
+
+def test_random_lines_match_rules(spark):
+    from hypothesis import HealthCheck, given, settings
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(cons=_lines(), menu=_lines())
+    def check(cons, menu):
+        rows = [("cons_c_20260101_1.txt", i + 1, v, T0) for i, v in enumerate(cons)]
+        rows += [("menu_c_20260101_1.txt", i + 1, v, T0) for i, v in enumerate(menu)]
+        lines = frame(spark, rows)
+        sales, bad_sales = landing.ingest_sales_files(lines)
+        listings, bad_listings = landing.ingest_listing_files(lines)
+        want_sales, want_bad_sales, _ = expected("cons", cons)
+        want_listings, want_bad_listings, _ = expected("menu", menu)
+        assert safe_sorted((r.product, r.consumer, r.line_no) for r in sales.collect()) == want_sales
+        assert safe_sorted((r.line_no, r.value) for r in bad_sales.collect()) == want_bad_sales
+        assert safe_sorted((r.product, r.branch, r.line_no) for r in listings.collect()) == want_listings
+        assert safe_sorted((r.line_no, r.value) for r in bad_listings.collect()) == want_bad_listings
+
+    check()
