@@ -93,3 +93,22 @@ def test_partitioned_text_files_keep_line_order(spark, tmp_path, small_dir):
     for name in sorted(expected)[:3]:
         got = [r.value for r in back.where(F.col("file") == name).collect()]
         assert "\n".join(got) == "\n".join(expected[name])
+
+
+def test_random_text_splits_like_python(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+    pieces = st.sampled_from([" ", "  ", "\n", "\r\n", "\t", " ", "a", "B", "café", CAFE_NFD, "x,", "!"])
+    text = st.lists(pieces, max_size=12).map("".join)
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(values=st.lists(text, min_size=1, max_size=6))
+    def check(values):
+        df = spark.createDataFrame([("memo_r.txt", i + 1, v) for i, v in enumerate(values)],
+                                   schemas.TEXT_LINES)
+        got = sorted((r.line_no, r.position, r.word) for r in words.tokenize_lines(df).collect())
+        want = sorted((i + 1, p + 1, w) for i, v in enumerate(values)
+                      for p, w in enumerate(brute_tokens(v)))
+        assert got == want
+
+    check()
