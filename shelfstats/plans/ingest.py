@@ -125,13 +125,16 @@ def ingest_member_json(spark: SparkSession, tables_dir: str, table: str | None =
     """Flatten member JSON lines into a typed table and quarantine lines
     that are not one JSON object; returns the stored table.
 
-    The parsed lines are written once and both outputs read them.
+    Each line is parsed once; the parsed lines are written once and both
+    outputs read them.  The raw text is kept only for lines that go to
+    quarantine, so staging does not copy every document.
     """
     table = table or fresh_name("members")
     quarantine = quarantine or fresh_name("members_quarantine")
     parsed = members.parsed_members(tables.member_docs(spark, tables_dir))
     staged = catalog.write_table(
-        parsed.select("file", "line_no", "doc", "is_object",
+        parsed.select("file", "line_no",
+                      F.when(~F.col("is_object"), F.col("doc")).alias("doc"), "is_object",
                       F.col("m").dropFields(members.CORRUPT).alias("m")),
         fresh_name("members_parsed"), fresh_dir(spark, "members_parsed"))
     catalog.write_table(members.quarantined_members(staged), quarantine, fresh_dir(spark, quarantine))

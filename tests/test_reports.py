@@ -182,3 +182,11 @@ def test_command_line_runs_a_job(spark, small_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10
     assert main(["store_overlap", small_dir, "--show", "2"]) == 0
     assert "product" in capsys.readouterr().out
+
+
+def test_member_ingest_stores_quarantine(spark, small_dir):
+    from shelfstats.sources import members
+    flat = ingest.ingest_member_json(spark, small_dir, table="members_flat", quarantine="members_bad")
+    assert bag(spark.table("members_bad").collect()) == duck(small_dir, members.MEMBER_QUARANTINE_SQL)
+    assert flat.count() + spark.table("members_bad").count() == duck(
+        small_dir, "SELECT COUNT(*) FROM member_docs WHERE doc <> ''")[0][0]
