@@ -50,15 +50,19 @@ def load_delivered_files(spark: SparkSession, lines: DataFrame, kind: str, table
     Only each file's earliest delivery counts, and files already present in
     either table are skipped.
     """
-    fresh = _not_yet_loaded(spark, lines, table, quarantine)
-    if kind == "cons":
-        rows, bad = landing.ingest_sales_files(fresh)
-    elif kind == "menu":
-        rows, bad = landing.ingest_listing_files(fresh)
-    else:
+    if kind not in ("cons", "menu"):
         raise ValueError(f"unknown kind {kind!r}")
-    _append(rows, table, path, ["source"])
-    _append(bad, quarantine, quarantine_path, [])
+    fresh = _not_yet_loaded(spark, lines, table, quarantine)
+    fresh = fresh.where(F.col("file").startswith(f"{kind}_"))
+    # Both outputs come from one judgement of the lines, kept while they are
+    # written; a lost executor's share is recomputed from the lineage.
+    judged = landing.judged_lines(landing.earliest_deliveries(fresh)).persist()
+    try:
+        rows = landing.sales_rows(judged) if kind == "cons" else landing.listing_rows(judged)
+        _append(rows, table, path, ["source"])
+        _append(landing.quarantined(judged), quarantine, quarantine_path, [])
+    finally:
+        judged.unpersist()
     return spark.table(table).select(*rows.columns)
 
 
