@@ -64,3 +64,17 @@ def test_source_filter_prunes_partitions(spark, small_dir):
 def test_inputs_are_read_with_declared_schema(spark, small_dir):
     assert tables.consumption(spark, small_dir).schema.simpleString() == \
         "struct<source:string,product:string,consumer:int>"
+
+
+def test_partitioned_writes_rebalance_hot_values(spark, small_dir):
+    sales = tables.consumption(spark, small_dir)
+    text = formatted(sales.hint("rebalance", "source"))
+    assert "REBALANCE_PARTITIONS_BY_COL" in text
+
+
+def test_pivot_with_known_values_skips_discovery(spark, small_dir):
+    from shelfstats.operators import mix
+    attrs = mix.product_attributes(mix.product_totals(tables.consumption(spark, small_dir)))
+    matrix = mix.brew_flavor_matrix(attrs, ["Mint", "Chai"])
+    assert matrix.columns == ["brew", "Mint", "Chai"]
+    assert "pivotfirst" in formatted(matrix).lower()
