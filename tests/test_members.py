@@ -73,3 +73,52 @@ def test_trailing_text_is_quarantined(spark):
     parsed = members.parsed_members(spark.createDataFrame(rows, schemas.MEMBER_DOCS))
     assert [r.line_no for r in members.quarantined_members(parsed).collect()] == [1]
     assert [r.first_name for r in members.flatten_members(parsed).collect()] == ["Bo"]
+
+
+def _python_flat(doc: str):
+    """Plain-Python reading of the flattening rules, for comparison."""
+    try:
+        obj = json.loads(doc)
+    except ValueError:
+        return None
+    if not isinstance(obj, dict):
+        return None
+    age = obj.get("age")
+    if isinstance(age, bool) or not (isinstance(age, int) or (isinstance(age, str) and age.isascii()
+                                                            and age.isdigit())):
+        age = None
+    else:
+        age = int(age)
+    address = obj.get("address") if isinstance(obj.get("address"), dict) else {}
+    phones = obj.get("phoneNumbers")
+    return (obj.get("firstName"), age, address.get("city"),
+            len(phones) if isinstance(phones, list) else None, obj.get("favorite"))
+
+
+def test_random_records_flatten_like_python(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+    # Made-up member records with every field optional and ages of mixed types.
+    record = st.fixed_dictionaries({}, optional={
+        "firstName": st.sampled_from(["Ana", "Zoë", "Øerul"]),
+        "age": st.one_of(st.none(), st.integers(-5, 120), st.sampled_from(["39", "3x", "", "٣"])),
+        "address": st.one_of(st.none(), st.fixed_dictionaries({}, optional={
+            "city": st.sampled_from(["Lowmarsh", "Ébène"])})),
+        "phoneNumbers": st.one_of(st.none(), st.lists(st.fixed_dictionaries(
+            {"type": st.just("home"), "number": st.just("555-0100")}), max_size=3)),
+        "favorite": st.sampled_from(["Hot_Tea", "Velvet_Hazel "]),
+    })
+    line = st.one_of(record.map(lambda r: json.dumps(r, ensure_ascii=False)),
+                     record.map(json.dumps), record.map(lambda r: json.dumps(r)[:-1]))
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(lines=st.lists(line, min_size=1, max_size=8))
+    def check(lines):
+        rows = [("members_r.json", i + 1, d) for i, d in enumerate(lines)]
+        parsed = members.parsed_members(spark.createDataFrame(rows, schemas.MEMBER_DOCS))
+        got = {r.line_no: (r.first_name, r.age, r.city, r.n_phones, r.favorite)
+               for r in members.flatten_members(parsed).collect()}
+        want = {i + 1: _python_flat(d) for i, d in enumerate(lines) if _python_flat(d) is not None}
+        assert got == want
+
+    check()
