@@ -9,6 +9,9 @@ are designed around, for a caller building a session for a cluster:
 * a high initial shuffle partition count lets adaptive execution pick the
   real count per stage from ``advisoryPartitionSizeInBytes``;
 * input splits of 256 MB keep scan tasks few but memory-friendly;
+* sketch aggregations (quantiles, frequent items) keep hash-based
+  aggregation for up to 1024 groups per task before falling back to
+  sort-based aggregation; a task then holds at most that many sketches;
 * streaming state lives in RocksDB, off the JVM heap, so keyed state can
   grow beyond executor memory;
 * timestamps are handled in UTC.
@@ -28,6 +31,7 @@ CLUSTER_SETTINGS: Mapping[str, str] = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.shuffle.partitions": "8000",
     "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
