@@ -84,3 +84,21 @@ def test_runs_resume_from_checkpoint(spark, small_dir):
         runs.run_word_count(spark, f"{root}/in", f"{root}/out", f"{root}/cp").awaitTermination()
     assert bag(runs.current_word_count(spark, f"{root}/out").collect()) == \
         bag(words.word_count(lines).collect())
+
+
+def test_replayed_batch_rewrites_the_same_output(spark):
+    t0 = datetime.datetime(2026, 1, 2)
+    rows = [("menu_a_20260101_1.txt", 1, "Hot_Tea,Branch1", t0),
+            ("cons_a_20260101_1.txt", 1, "Hot_Tea,5", t0),
+            ("cons_a_20260101_1.txt", 2, "oops", t0)]
+    batch = spark.createDataFrame(rows, schemas.LANDING_LINES)
+    folder = fresh_dir(spark, "replay")
+    incremental.load_batch(batch, 0, folder)
+    first = bag(incremental.loaded_rows(spark, folder).collect())
+    incremental.load_batch(batch, 0, folder)
+    assert bag(incremental.loaded_rows(spark, folder).collect()) == first and len(first) == 2
+    assert spark.read.parquet(f"{folder}/quarantine").count() == 1
+    # A later batch redelivering the same files adds nothing.
+    later = [(f, n, v, t0 + datetime.timedelta(days=3)) for f, n, v, _ in rows]
+    incremental.load_batch(spark.createDataFrame(later, schemas.LANDING_LINES), 1, folder)
+    assert bag(incremental.loaded_rows(spark, folder).collect()) == first
