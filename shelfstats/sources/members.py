@@ -9,7 +9,7 @@ Escaped and raw non-ASCII text read the same.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
@@ -41,7 +41,7 @@ def parsed_members(docs: DataFrame) -> DataFrame:
                              & whole.startswith("{") & whole.endswith("}"))
 
 
-def _age() -> F.Column:
+def _age() -> Column:
     age = F.col("m.age")
     kind = F.schema_of_variant(age)
     as_text = F.try_variant_get(age, "$", "string")
