@@ -17,6 +17,7 @@ from shelfstats import schemas
 from shelfstats.streaming import changelog, incremental, totals
 
 FILES_PER_BATCH = 2
+SNAPSHOT_EVERY = 50
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str,
@@ -31,7 +32,8 @@ def run_product_totals(spark: SparkSession, inbox: str, out: str, checkpoint: st
                        available_now: bool = True) -> StreamingQuery:
     """Keep chain-wide consumers per product current from arriving sales."""
     updates = totals.product_totals(read_inbox(spark, inbox, "consumption"))
-    return changelog.start(updates, out, checkpoint, available_now)
+    return changelog.start(updates, out, checkpoint, available_now, keys=["product"],
+                           values=["consumers"], snapshot_every=SNAPSHOT_EVERY)
 
 
 def current_product_totals(spark: SparkSession, out: str) -> DataFrame:
@@ -43,7 +45,8 @@ def run_branch_breadth(spark: SparkSession, inbox: str, out: str, checkpoint: st
                        available_now: bool = True) -> StreamingQuery:
     """Keep distinct products per branch current from arriving listings."""
     updates = totals.branch_breadth(read_inbox(spark, inbox, "listings"))
-    return changelog.start(updates, out, checkpoint, available_now)
+    return changelog.start(updates, out, checkpoint, available_now, keys=["branch"],
+                           values=["n_products"], snapshot_every=SNAPSHOT_EVERY)
 
 
 def current_branch_breadth(spark: SparkSession, out: str) -> DataFrame:
@@ -55,7 +58,8 @@ def run_word_count(spark: SparkSession, inbox: str, out: str, checkpoint: str,
                    available_now: bool = True) -> StreamingQuery:
     """Keep word frequencies current from arriving memo lines."""
     updates = totals.word_counts(read_inbox(spark, inbox, "text_lines"))
-    return changelog.start(updates, out, checkpoint, available_now)
+    return changelog.start(updates, out, checkpoint, available_now, keys=["word"],
+                           values=["n"], snapshot_every=SNAPSHOT_EVERY)
 
 
 def current_word_count(spark: SparkSession, out: str) -> DataFrame:
@@ -67,7 +71,9 @@ def run_arrival_counts(spark: SparkSession, inbox: str, out: str, checkpoint: st
                        available_now: bool = True, late_limit: str | None = None) -> StreamingQuery:
     """Keep hourly delivered-line counts per kind and file current."""
     updates = totals.arrival_counts(read_inbox(spark, inbox, "landing_lines"), late_limit)
-    return changelog.start(updates, out, checkpoint, available_now)
+    return changelog.start(updates, out, checkpoint, available_now,
+                           keys=["window_start", "kind", "file"], values=["n"],
+                           snapshot_every=SNAPSHOT_EVERY)
 
 
 def current_arrival_counts(spark: SparkSession, out: str) -> DataFrame:

@@ -102,3 +102,20 @@ def test_replayed_batch_rewrites_the_same_output(spark):
     later = [(f, n, v, t0 + datetime.timedelta(days=3)) for f, n, v, _ in rows]
     incremental.load_batch(spark.createDataFrame(later, schemas.LANDING_LINES), 1, folder)
     assert bag(incremental.loaded_rows(spark, folder).collect()) == first
+
+
+def test_snapshots_keep_the_same_state(spark, small_dir):
+    sales = tables.consumption(spark, small_dir)
+    root = fresh_dir(spark, "snap")
+    sales.repartition(5).write.parquet(f"{root}/in")
+    stream = spark.readStream.schema(schemas.CONSUMPTION).option("maxFilesPerTrigger", 1) \
+        .parquet(f"{root}/in")
+    changelog.start(totals.product_totals(stream), f"{root}/log", f"{root}/cp",
+                    keys=["product"], values=["consumers"], snapshot_every=2).awaitTermination()
+    snaps = spark.read.parquet(f"{root}/log_snapshots").select("batch_id").distinct().count()
+    assert snaps >= 2
+    assert bag(changelog.current_state(spark, f"{root}/log", ["product"], ["consumers"]).collect()) == \
+        bag(mix.product_totals(sales, dedupe=False).collect())
+    mid = changelog.current_state(spark, f"{root}/log", ["product"], ["consumers"], up_to=1)
+    first_two = spark.read.parquet(f"{root}/log").where("batch_id <= 1")
+    assert mid.count() == first_two.select("product").distinct().count()
