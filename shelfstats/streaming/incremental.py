@@ -49,8 +49,11 @@ def load_batch(lines: DataFrame, batch_id: int, folder: str) -> None:
             new = earliest
             accepted = new
         else:
-            new = earliest.join(before.select("file"), "file", "left_anti")
-            accepted = new.unionByName(before)
+            # Look up only this batch's files in the log: the batch side is
+            # small, so the log is scanned without being shuffled.
+            seen = before.join(earliest.select("file"), "file", "left_semi")
+            new = earliest.join(seen.select("file"), "file", "left_anti")
+            accepted = new.unionByName(seen)
         chosen = lines.join(accepted, ["file", "arrived_at"], "left_semi")
         judged = judged_lines(chosen).persist()
         out = f"batch_id={batch_id}"
