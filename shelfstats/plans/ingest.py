@@ -52,8 +52,8 @@ def load_delivered_files(spark: SparkSession, lines: DataFrame, kind: str, table
     """
     if kind not in ("cons", "menu"):
         raise ValueError(f"unknown kind {kind!r}")
-    fresh = _not_yet_loaded(spark, lines, table, quarantine)
-    fresh = fresh.where(F.col("file").startswith(f"{kind}_"))
+    fresh = _not_yet_loaded(spark, lines.where(F.col("file").startswith(f"{kind}_")),
+                            table, quarantine)
     # Both outputs come from one judgement of the lines, kept while they are
     # written; a lost executor's share is recomputed from the lineage.
     judged = landing.judged_lines(landing.earliest_deliveries(fresh)).persist()

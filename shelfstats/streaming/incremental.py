@@ -57,11 +57,13 @@ def load_batch(lines: DataFrame, batch_id: int, folder: str) -> None:
         chosen = lines.join(accepted, ["file", "arrived_at"], "left_semi")
         judged = judged_lines(chosen).persist()
         out = f"batch_id={batch_id}"
-        listing_rows(judged).write.mode("overwrite").parquet(f"{folder}/listings/{out}")
-        sales_rows(judged).write.mode("overwrite").parquet(f"{folder}/sales/{out}")
-        quarantined(judged).write.mode("overwrite").parquet(f"{folder}/quarantine/{out}")
-        new.write.mode("overwrite").parquet(f"{folder}/deliveries/{out}")
-        judged.unpersist()
+        try:
+            listing_rows(judged).write.mode("overwrite").parquet(f"{folder}/listings/{out}")
+            sales_rows(judged).write.mode("overwrite").parquet(f"{folder}/sales/{out}")
+            quarantined(judged).write.mode("overwrite").parquet(f"{folder}/quarantine/{out}")
+            new.write.mode("overwrite").parquet(f"{folder}/deliveries/{out}")
+        finally:
+            judged.unpersist()
     finally:
         lines.unpersist()
 
