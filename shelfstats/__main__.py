@@ -47,6 +47,7 @@ def as_frame(spark: SparkSession, result) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the named job and show or store its result."""
     parser = argparse.ArgumentParser(prog="python -m shelfstats", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")
