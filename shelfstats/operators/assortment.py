@@ -107,6 +107,21 @@ def exclusive_products(menu: DataFrame) -> DataFrame:
             .select("product", "branch"))
 
 
+def branch_source_listings(menu: DataFrame) -> DataFrame:
+    """``branch, source, n_rows, n_products``: which suppliers feed which branch.
+
+    One row per (branch, source) present, NULL branch as a value; ``n_rows``
+    counts listing rows and ``n_products`` distinct products, a NULL product
+    counting once.  Distinct pairs are counted after a partial aggregation,
+    so a branch with most of the rows is not gathered in one task.
+    """
+    rows = menu.groupBy("branch", "source").agg(F.count(F.lit(1)).alias("n_rows"))
+    products = (menu.select("branch", "source", "product").distinct()
+                .groupBy("branch", "source").agg(F.count(F.lit(1)).alias("n_products")))
+    key = rows["branch"].eqNullSafe(products["branch"]) & (rows["source"] == products["source"])
+    return rows.join(products, key).select(rows["branch"], rows["source"], "n_rows", "n_products")
+
+
 def approx_branch_breadth(menu: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``branch, n_products``: HyperLogLog estimate of distinct products.
 
@@ -184,3 +199,11 @@ FROM (SELECT DISTINCT product, branch FROM listings
       WHERE product IS NOT NULL AND branch IS NOT NULL)
 GROUP BY product HAVING COUNT(*) = 1
 """
+
+BRANCH_SOURCE_LISTINGS_SQL = """
+WITH r AS (SELECT branch, source, COUNT(*) AS n_rows FROM listings GROUP BY branch, source),
+     p AS (SELECT branch, source, COUNT(*) AS n_products
+           FROM (SELECT DISTINCT branch, source, product FROM listings) GROUP BY branch, source)
+SELECT r.branch, r.source, CAST(r.n_rows AS BIGINT) AS n_rows, CAST(p.n_products AS BIGINT) AS n_products
+FROM r JOIN p ON r.branch IS NOT DISTINCT FROM p.branch AND r.source = p.source
+"""

@@ -157,6 +157,11 @@ def exclusive_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assortment.exclusive_products(_menu(spark, tables_dir))
 
 
+def branch_source_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing rows and distinct products per branch and supplier source."""
+    return assortment.branch_source_listings(_menu(spark, tables_dir))
+
+
 def approx_branch_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct products per branch."""
     return assortment.approx_branch_breadth(_menu(spark, tables_dir))

@@ -33,6 +33,7 @@ CASES = [
     (jobs.branch_breadth, assortment.BRANCH_BREADTH_SQL),
     (jobs.product_reach, assortment.PRODUCT_REACH_SQL),
     (jobs.exclusive_products, assortment.EXCLUSIVE_PRODUCTS_SQL),
+    (jobs.branch_source_listings, assortment.BRANCH_SOURCE_LISTINGS_SQL),
     (jobs.product_ranking, mix.PRODUCT_RANKING_SQL),
     (jobs.product_ranking_all_sales, mix.PRODUCT_RANKING_ALL_SALES_SQL),
     (jobs.product_attributes, mix.PRODUCT_ATTRIBUTES_SQL),
