@@ -180,3 +180,38 @@ def test_random_lines_match_rules(spark):
         assert safe_sorted((r.line_no, r.value) for r in bad_listings.collect()) == want_bad_listings
 
     check()
+
+
+def test_random_late_arrivals_match_brute_force(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from shelfstats.operators.deliveries import late_file_arrivals
+    file = st.tuples(st.sampled_from(["cons_a", "cons_b", "menu_a"]),
+                     st.integers(1, 6), st.integers(0, 3), st.integers(0, 12))
+
+    overtaken = []
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(files=st.lists(file, min_size=1, max_size=14))
+    def check(files):
+        arrivals = {}
+        for n, (prefix, date, seq, hours) in enumerate(files):
+            name = f"{prefix}_2026010{date}_{seq}.txt"
+            # Arrival is independent of the file's date, so files overtake.
+            t = T0 + datetime.timedelta(hours=6 * hours)
+            arrivals[name] = min(arrivals.get(name, t), t)
+        rows = [(f, 1, "x,1", t) for f, t in arrivals.items()]
+        got = {r.file: r.n_overtaken for r in late_file_arrivals(frame(spark, rows)).collect()}
+        key = {f: (f.split("_")[0], f.split("_")[1], f.split("_")[2]) for f in arrivals}
+        want = {}
+        for f, t in arrivals.items():
+            n = sum(1 for g, u in arrivals.items()
+                    if key[g][:2] == key[f][:2] and key[g][2] > key[f][2] and u < t)
+            if n:
+                want[f] = n
+        assert got == want
+        overtaken.append(bool(want))
+
+    check()
+    assert any(overtaken)
