@@ -102,12 +102,12 @@ def branch_metrics(demand: DataFrame, group: str = "branch") -> DataFrame:
 
 
 def approx_median_consumed(demand: DataFrame, group: str = "branch",
-                           accuracy: int = 10000) -> DataFrame:
+                           accuracy: int = 1000) -> DataFrame:
     """``branch, consumers``: approximate upper-median value per branch.
 
     Rows with NULL consumers are ignored.  ``percentile_approx`` keeps a
     bounded sketch per branch and merges sketches across tasks; its rank
-    error is at most ``n / accuracy`` positions.
+    error is at most ``n / accuracy`` positions (0.1% by default).
     """
     return (demand.where(F.col("consumers").isNotNull())
             .groupBy(group)
