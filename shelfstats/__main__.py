@@ -17,7 +17,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfstats.plans import ingest, jobs, reports
+from shelfstats.plans import catalog, ingest, jobs, reports
 
 
 def available_jobs() -> dict:
@@ -39,7 +39,7 @@ def as_frame(spark: SparkSession, result) -> DataFrame:
     if isinstance(result, DataFrame):
         return result
     if isinstance(result, str):
-        return spark.table(result)
+        return catalog.stored(spark, result)
     for name in ("totals", "breadth", "rows"):
         if hasattr(result, name):
             return getattr(result, name)

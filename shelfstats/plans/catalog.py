@@ -21,6 +21,16 @@ from pyspark.sql import functions as F
 from shelfstats.workspace import fresh_name, quote_ident, sql_literal
 
 
+def stored(spark: SparkSession, table: str) -> DataFrame:
+    """Read a stored table by name; the name is quoted, so any characters work."""
+    return spark.table(quote_ident(table))
+
+
+def exists(spark: SparkSession, table: str) -> bool:
+    """True when a table of that name exists in the catalog."""
+    return spark.catalog.tableExists(quote_ident(table))
+
+
 def write_partitioned(df: DataFrame, table: str, by: Sequence[str], path: str | None = None,
                       mode: str = "errorifexists") -> DataFrame:
     """Save ``df`` as a table partitioned by ``by`` and return it read back.
@@ -31,8 +41,8 @@ def write_partitioned(df: DataFrame, table: str, by: Sequence[str], path: str |
     writer = df.hint("rebalance", *by).write.mode(mode).format("parquet").partitionBy(*by)
     if path is not None:
         writer = writer.option("path", path)
-    writer.saveAsTable(table)
-    return df.sparkSession.table(table).select(*df.columns)
+    writer.saveAsTable(quote_ident(table))
+    return stored(df.sparkSession, table).select(*df.columns)
 
 
 def write_table(df: DataFrame, table: str, path: str | None = None,
@@ -41,8 +51,8 @@ def write_table(df: DataFrame, table: str, path: str | None = None,
     writer = df.write.mode(mode).format("parquet")
     if path is not None:
         writer = writer.option("path", path)
-    writer.saveAsTable(table)
-    return df.sparkSession.table(table)
+    writer.saveAsTable(quote_ident(table))
+    return stored(df.sparkSession, table)
 
 
 def create_database(spark: SparkSession, name: str, path: str | None = None) -> None:
@@ -73,8 +83,8 @@ def append_rows(df: DataFrame, table: str) -> None:
     Appending the same rows twice stores them twice, as loading a file
     into a delimited table does.
     """
-    target = df.sparkSession.table(table).columns
-    df.select(*target).write.insertInto(table)
+    target = stored(df.sparkSession, table).columns
+    df.select(*target).write.insertInto(quote_ident(table))
 
 
 def list_tables(spark: SparkSession, database: str) -> DataFrame:
@@ -99,7 +109,7 @@ def list_partitions(spark: SparkSession, table: str) -> DataFrame:
 def publish_view(df: DataFrame, view: str) -> DataFrame:
     """Register ``df`` as a session view, replacing any view of that name,
     and return the rows read back through SQL."""
-    df.createOrReplaceTempView(view)
+    df.createOrReplaceTempView(quote_ident(view))
     return df.sparkSession.sql(f"SELECT * FROM {quote_ident(view)}")
 
 
@@ -125,19 +135,19 @@ def delete_rows(spark: SparkSession, table: str, column: str, value: str,
     partitioning.  The staging table is dropped only after the overwrite
     succeeds.  Returns the table read back.
     """
-    target = spark.table(table)
+    target = stored(spark, table)
     matches = F.coalesce(F.col(column) == F.lit(value), F.lit(False))
     survivors = target.where(~matches)
     staging = fresh_name("staging")
     writer = survivors.write.format("parquet")
     if staging_path is not None:
         writer = writer.option("path", staging_path)
-    writer.saveAsTable(staging)
-    (spark.table(staging).select(*target.columns).write
+    writer.saveAsTable(quote_ident(staging))
+    (stored(spark, staging).select(*target.columns).write
      .option("partitionOverwriteMode", "static")
-     .insertInto(table, overwrite=True))
+     .insertInto(quote_ident(table), overwrite=True))
     spark.sql(f"DROP TABLE {quote_ident(staging)}")
-    return spark.table(table)
+    return stored(spark, table)
 
 
 def replace_partition(spark: SparkSession, table: str, column: str, value: str,
@@ -149,11 +159,11 @@ def replace_partition(spark: SparkSession, table: str, column: str, value: str,
     doubles the partition.  ``rows`` holds the non-partition columns.
     """
     view = fresh_name("replacement")
-    data_cols = [c for c in spark.table(table).columns if c != column]
+    data_cols = [c for c in stored(spark, table).columns if c != column]
     rows.select(*data_cols).createOrReplaceTempView(view)
     spark.sql(
         f"INSERT OVERWRITE TABLE {quote_ident(table)} "
         f"PARTITION ({quote_ident(column)} = {sql_literal(value)}) "
         f"SELECT {', '.join(quote_ident(c) for c in data_cols)} FROM {quote_ident(view)}")
     spark.catalog.dropTempView(view)
-    return spark.table(table)
+    return stored(spark, table)

@@ -21,13 +21,14 @@ RELOADED_SOURCE = "b"
 
 
 def _table_exists(spark: SparkSession, table: str) -> bool:
-    return spark.catalog.tableExists(table)
+    return catalog.exists(spark, table)
 
 
 def _not_yet_loaded(spark: SparkSession, lines: DataFrame, *stored: str) -> DataFrame:
     for table in stored:
         if _table_exists(spark, table):
-            lines = lines.join(spark.table(table).select("file").distinct(), "file", "left_anti")
+            lines = lines.join(catalog.stored(spark, table).select("file").distinct(), "file",
+                               "left_anti")
     return lines
 
 
@@ -63,7 +64,7 @@ def load_delivered_files(spark: SparkSession, lines: DataFrame, kind: str, table
         _append(landing.quarantined(judged), quarantine, quarantine_path, [])
     finally:
         judged.unpersist()
-    return spark.table(table).select(*rows.columns)
+    return catalog.stored(spark, table).select(*rows.columns)
 
 
 def ingest_consumption_files(spark: SparkSession, tables_dir: str, table: str | None = None,
@@ -100,7 +101,7 @@ def load_delimited_table(spark: SparkSession, tables_dir: str, database: str | N
     catalog.create_delimited_table(spark, name, "product STRING, consumer INT",
                                    path=fresh_dir(spark, table))
     catalog.append_rows(landing.delimited_sales_rows(tables.landing_lines(spark, tables_dir)), name)
-    return spark.table(name)
+    return catalog.stored(spark, name)
 
 
 def reload_source_partition(spark: SparkSession, tables_dir: str, source: str = RELOADED_SOURCE,
@@ -121,7 +122,7 @@ def reload_source_partition(spark: SparkSession, tables_dir: str, source: str =
     rows, _ = landing.ingest_sales_files(lines)
     fresh = rows.where(F.col("source") == F.lit(source)).select("product", "consumer")
     catalog.replace_partition(spark, table, "source", source, fresh)
-    return spark.table(table).select("source", "product", "consumer")
+    return catalog.stored(spark, table).select("source", "product", "consumer")
 
 
 def ingest_member_json(spark: SparkSession, tables_dir: str, table: str | None = None,

@@ -140,7 +140,7 @@ def overlap_publish(spark: SparkSession, tables_dir: str, table: str | None = No
     view = view or fresh_name("common_view")
     common = catalog.publish_view(jobs.common_products(spark, tables_dir), view)
     return OverlapPublication(table=table,
-                              rows=spark.table(table).select("branch", "product"),
+                              rows=catalog.stored(spark, table).select("branch", "product"),
                               partitions=catalog.list_partitions(spark, table),
                               view=view, common=common)
 

@@ -84,3 +84,21 @@ def test_csv_export_refuses_existing_folder(spark):
     df.write.mode("errorifexists").option("header", "true").csv(path)
     with pytest.raises(AnalysisException):
         df.write.mode("errorifexists").option("header", "true").csv(path)
+
+
+def test_awkward_names_and_values_are_quoted(spark):
+    from shelfstats.workspace import quote_ident, sql_literal
+    assert quote_ident("db.my`table") == "`db`.`my``table`"
+    assert sql_literal("it's a \\ path") == "'it\\'s a \\\\ path'"
+    # Valid in the catalog, but SQL text needs it quoted: it starts with a digit.
+    name = fresh_name("1st")
+    df = spark.createDataFrame([("B1", "it's"), ("B1", "a\\b")], "branch string, product string")
+    catalog.write_partitioned(df, name, ["product"], fresh_dir(spark, name))
+    catalog.set_table_properties(spark, name, {"Comment": "it's \\ here", "note": 'say "hi"'})
+    props = {r.key: r.value for r in catalog.table_properties(spark, name).collect()}
+    assert props["Comment"] == "it's \\ here" and props["note"] == 'say "hi"'
+    left = catalog.delete_rows(spark, name, "product", "it's")
+    assert [r.product for r in left.collect()] == ["a\\b"]
+    fresh = spark.createDataFrame([("B2",)], "branch string")
+    out = catalog.replace_partition(spark, name, "product", "a\\b", fresh)
+    assert [(r.branch, r.product) for r in out.collect()] == [("B2", "a\\b")]
