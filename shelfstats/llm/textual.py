@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 WORD_SQL = r"[^\x20\x09-\x0D]+"
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
