@@ -5,12 +5,15 @@ All addresses and numbers here are made up for the test.
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 import pytest
 
-from shelfstats.llm.identifiers import KINDS, disguised_identifiers, find_identifiers, luhn, plain_identifiers
+from shelfstats.llm.identifiers import (
+    KINDS, disguised_identifiers, document_identifiers, find_identifiers, luhn, plain_identifiers,
+)
 
 
 def direct(text):
@@ -54,6 +57,13 @@ def test_nothing_disguised(text):
     assert disguised_identifiers(text) == []
 
 
+def test_digest_of_documents(spark, small_dir):
+    for r in document_identifiers(spark, small_dir).collect():
+        spans = [s.split(":")[0] for s in r.spans.split(",") if s]
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [spans.count(k) for k in KINDS]
+        assert r.base_sha256 == hashlib.sha256(r.spans.encode()).hexdigest()
+
+
 def test_odd_rows(spark):
     rows = [(1, None, 0), (2, "", 0), (None, "a@b.c", 0), (3, "1" * 200_000 + " " + "a" * 200_000 + "@", 0),
             (4, "🙂 a@b.c a at b dot com", 0), (4, "🙂 a@b.c a at b dot com", 0)]
