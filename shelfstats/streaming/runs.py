@@ -16,16 +16,19 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfstats import schemas
 from shelfstats.streaming import changelog, incremental, totals
 
-FILES_PER_BATCH = 2
 SNAPSHOT_EVERY = 50
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str,
-               files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A file stream over the Parquet files arriving in ``inbox``."""
-    return (spark.readStream.schema(schemas.BY_TABLE[table])
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(inbox))
+               files_per_batch: int | None = None) -> DataFrame:
+    """A file stream over the Parquet files arriving in ``inbox``.
+
+    A batch takes all files that have arrived, or ``files_per_batch`` at most.
+    """
+    stream = spark.readStream.schema(schemas.BY_TABLE[table])
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(inbox)
 
 
 def run_product_totals(spark: SparkSession, inbox: str, out: str, checkpoint: str,
@@ -68,9 +71,9 @@ def current_word_count(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_arrival_counts(spark: SparkSession, inbox: str, out: str, checkpoint: str,
-                       available_now: bool = True, late_limit: str | None = None) -> StreamingQuery:
+                       available_now: bool = True) -> StreamingQuery:
     """Keep hourly delivered-line counts per kind and file current."""
-    updates = totals.arrival_counts(read_inbox(spark, inbox, "landing_lines"), late_limit)
+    updates = totals.arrival_counts(read_inbox(spark, inbox, "landing_lines"))
     return changelog.start(updates, out, checkpoint, available_now,
                            keys=["window_start", "kind", "file"], values=["n"],
                            snapshot_every=SNAPSHOT_EVERY)

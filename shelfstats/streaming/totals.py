@@ -2,7 +2,7 @@
 
 Each function turns a streaming DataFrame into the streaming aggregation
 whose updates :mod:`shelfstats.streaming.changelog` stores.  None of them
-uses a watermark by default: the questions count every row however late it
+uses a watermark: the questions count every row however late it
 arrives, so state keeps one entry per key.  Keys are products, branches
 (with their distinct products), words or (hour, kind, file), all far fewer
 than the rows.
@@ -38,18 +38,14 @@ def word_counts(lines: DataFrame, text: str = "value") -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
-def arrival_counts(landing: DataFrame, late_limit: str | None = None) -> DataFrame:
+def arrival_counts(landing: DataFrame) -> DataFrame:
     """``window_start, kind, file, n``: delivered lines per UTC hour, kind and file.
 
     Hours are aligned to the epoch, so they are UTC hours whatever the
-    session time zone.  ``late_limit`` (such as ``"30 days"``) adds a
-    watermark that lets old hours leave the state; without it no row is
-    ever dropped.  Per-file entries make the exact count of distinct files
+    session time zone.  No row is dropped, however late.  Per-file entries make the exact count of distinct files
     per hour and kind possible (:func:`hourly_arrivals`), which a streaming
     distinct count cannot give.
     """
-    if late_limit:
-        landing = landing.withWatermark("arrived_at", late_limit)
     return (landing
             .groupBy(F.window("arrived_at", "1 hour").alias("w"),
                      F.substring_index("file", "_", 1).alias("kind"), "file")
