@@ -83,17 +83,43 @@ def brew_flavor_totals(attributes: DataFrame) -> DataFrame:
     return attributes.groupBy("brew", "flavor").agg(F.sum("consumers").alias("consumers"))
 
 
-def brew_flavor_matrix(attributes: DataFrame, flavors: Sequence[str] | None = None) -> DataFrame:
+def flavor_columns(flavors: Sequence[str | None]) -> list[str]:
+    """A column name for each flavor, unique also where case is ignored.
+
+    A flavor keeps its name unless an earlier one has it; then a number is
+    added.  A NULL flavor is called ``null`` and an empty one ``empty``.
+    """
+    taken, names = {"brew"}, []
+    for flavor in flavors:
+        name = wanted = "null" if flavor is None else flavor or "empty"
+        n = 1
+        while name.lower() in taken:
+            n += 1
+            name = f"{wanted}_{n}"
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
+def brew_flavor_matrix(attributes: DataFrame, flavors: Sequence[str | None] | None = None) -> DataFrame:
     """One row per brew and one column per flavor; empty cells are NULL.
 
-    Without ``flavors`` Spark first runs a small job to discover the
-    distinct flavors (at most ``spark.sql.pivotMaxValues``); passing them
-    skips that job.  A NULL flavor becomes a column named ``null``.
+    Without ``flavors`` a small job first finds the distinct ones, NULL last;
+    they become columns, so there are as many as a table can be wide.  See
+    :func:`flavor_columns` for the names.
     """
-    grouped = attributes.groupBy("brew")
-    pivoted = grouped.pivot("flavor", list(flavors)) if flavors is not None \
-        else grouped.pivot("flavor")
-    return pivoted.agg(F.sum("consumers"))
+    if flavors is None:
+        rows = attributes.select("flavor").distinct().orderBy(F.col("flavor").asc_nulls_last()).collect()
+        flavors = [r.flavor for r in rows]
+    known = F.array(*(F.lit(f) for f in flavors if f is not None)).cast("array<string>")
+    place = F.coalesce(F.array_position(known, F.col("flavor")), F.lit(0)).cast("int")
+    places, last = [], 0
+    for flavor in flavors:
+        last += flavor is not None
+        places.append(0 if flavor is None else last)
+    matrix = (attributes.select("brew", place.alias("place"), "consumers")
+              .groupBy("brew").pivot("place", places).agg(F.sum("consumers")))
+    return matrix.toDF("brew", *flavor_columns(flavors))
 
 
 def top_products(sales: DataFrame, k: int = 10) -> DataFrame:
