@@ -2,13 +2,11 @@
 
 Jobs that store tables, export CSV or run streams need a folder every
 executor can reach.  That folder is the one the cluster names in
-``spark.checkpoint.dir``.  Only a local-mode session without that setting
-gets a fresh folder of its own, so laptops and tests work unchanged.
+``spark.checkpoint.dir``, or else a folder in the session's warehouse.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,10 +15,8 @@ from pyspark.sql import SparkSession
 def work_root(spark: SparkSession) -> str:
     """Return the shared folder for this session's written tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  When it is unset and
-    the session runs in local mode, a fresh folder is created and set as
-    the checkpoint directory; on a cluster an unset value is an error,
-    because a machine-local folder would not be visible to executors.
+    Reads ``spark.checkpoint.dir`` from the session.  Where it is unset, the
+    folder lies in ``spark.sql.warehouse.dir``, which executors share too.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
@@ -30,12 +26,7 @@ def work_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir must name a shared folder for stored tables")
-    root = tempfile.mkdtemp(prefix="shelfstats-")
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir().rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/shelfstats-work"
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
