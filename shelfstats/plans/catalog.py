@@ -18,7 +18,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstats.workspace import fresh_name, quote_ident, sql_literal
+from shelfstats.workspace import fresh_dir, fresh_name, quote_ident, sql_literal
 
 
 def stored(spark: SparkSession, table: str) -> DataFrame:
@@ -67,24 +67,31 @@ def create_delimited_table(spark: SparkSession, table: str, columns: str,
 
     ``columns`` is a DDL column list such as ``"product STRING, consumer INT"``.
     The text has no quoting and keeps outer spaces; an empty field reads
-    back as NULL.
+    back as NULL.  Only a line feed ends a row.
     """
     location = f" LOCATION {sql_literal(path)}" if path else ""
     spark.sql(
         f"CREATE TABLE {quote_ident(table)} ({columns}) USING csv "
         f"OPTIONS (sep {sql_literal(sep)}, quote '', escape '', header 'false', "
         f"ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false', "
-        f"nullValue '', emptyValue '', mode 'PERMISSIVE'){location}")
+        f"nullValue '', emptyValue '', mode 'PERMISSIVE', lineSep '\\n'){location}")
+
+
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    """The columns that a stored table is partitioned by."""
+    return [c.name for c in spark.catalog.listColumns(quote_ident(table)) if c.isPartition]
 
 
 def append_rows(df: DataFrame, table: str) -> None:
     """Append ``df`` to an existing table, matching columns by position.
 
     Appending the same rows twice stores them twice, as loading a file
-    into a delimited table does.
+    into a delimited table does.  Rows of a partition are brought together
+    first, so an append adds few files to each.
     """
     target = stored(df.sparkSession, table).columns
-    df.select(*target).write.insertInto(quote_ident(table))
+    rows, by = df.select(*target), partition_columns(df.sparkSession, table)
+    (rows.hint("rebalance", *by) if by else rows).write.insertInto(quote_ident(table))
 
 
 def list_tables(spark: SparkSession, database: str) -> DataFrame:
@@ -128,25 +135,29 @@ def delete_rows(spark: SparkSession, table: str, column: str, value: str,
                 staging_path: str | None = None) -> DataFrame:
     """Delete rows whose ``column`` equals ``value``, with SQL semantics.
 
-    A row whose condition is NULL (a NULL ``column``) stays.  Parquet tables
-    cannot ``DELETE``, so the surviving rows are staged in a new table and
-    then written over the original in static overwrite mode: partitions
-    left empty disappear, and the table keeps its properties and
-    partitioning.  The staging table is dropped only after the overwrite
-    succeeds.  Returns the table read back.
+    A row whose condition is NULL (a NULL ``column``) stays, and so do the
+    table's properties.  If the table is partitioned by ``column``, only that
+    partition is dropped from the catalog.  Otherwise the surviving rows are
+    written to ``staging_path`` and the table is pointed there; one that is
+    partitioned by other columns is overwritten from there instead.  Old files
+    of a table or partition with a folder of its own stay on disk; whoever owns
+    the folder may remove them.  Returns the table read back.
     """
-    target = stored(spark, table)
+    name, by = quote_ident(table), partition_columns(spark, table)
+    if column in by:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({quote_ident(column)} = {sql_literal(value)})")
+        return stored(spark, table)
     matches = F.coalesce(F.col(column) == F.lit(value), F.lit(False))
-    survivors = target.where(~matches)
-    staging = fresh_name("staging")
-    writer = survivors.write.format("parquet")
-    if staging_path is not None:
-        writer = writer.option("path", staging_path)
-    writer.saveAsTable(quote_ident(staging))
-    (stored(spark, staging).select(*target.columns).write
-     .option("partitionOverwriteMode", "static")
-     .insertInto(quote_ident(table), overwrite=True))
-    spark.sql(f"DROP TABLE {quote_ident(staging)}")
+    survivors = stored(spark, table).where(~matches)
+    path = staging_path or fresh_dir(spark, "survivors")
+    survivors.write.parquet(path)
+    if by:
+        kept = spark.read.schema(survivors.schema).parquet(path).hint("rebalance", *by)
+        (kept.write.option("partitionOverwriteMode", "static")
+         .insertInto(quote_ident(table), overwrite=True))
+    else:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_literal(path)}")
+        spark.catalog.refreshTable(name)
     return stored(spark, table)
 
 
