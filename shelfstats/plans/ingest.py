@@ -1,8 +1,7 @@
 """Batch ingest jobs: delivered files and member JSON into stored tables.
 
 Valid rows are appended to a stored table and invalid lines to a
-quarantine table.  A file whose name is already present in either table is
-not loaded again, so re-running an ingest over the same landing data adds
+quarantine table.  A file that was loaded completely is not loaded again, so re-running an ingest over the same landing data adds
 nothing.  Everything is a DataFrame plan; no row passes through the driver.
 """
 
@@ -14,7 +13,6 @@ from pyspark.sql import types as T
 
 from shelfstats.plans import catalog
 from shelfstats.sources import landing, members, tables
-from shelfstats.sources.files import read_json_lines
 from shelfstats.workspace import fresh_dir, fresh_name
 
 RELOADED_SOURCE = "b"
@@ -24,12 +22,11 @@ def _table_exists(spark: SparkSession, table: str) -> bool:
     return catalog.exists(spark, table)
 
 
-def _not_yet_loaded(spark: SparkSession, lines: DataFrame, *stored: str) -> DataFrame:
-    for table in stored:
-        if _table_exists(spark, table):
-            lines = lines.join(catalog.stored(spark, table).select("file").distinct(), "file",
-                               "left_anti")
-    return lines
+def _without_files_of(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
+    """Lines of files that ``table`` holds nothing of."""
+    if not _table_exists(spark, table):
+        return lines
+    return lines.join(catalog.stored(spark, table).select("file").distinct(), "file", "left_anti")
 
 
 def _append(df: DataFrame, table: str, path: str | None, by: list[str]) -> None:
@@ -48,20 +45,25 @@ def load_delivered_files(spark: SparkSession, lines: DataFrame, kind: str, table
     """Load ``menu`` or ``cons`` files once each into ``table`` (partitioned by
     source) and their invalid lines into ``quarantine``; returns ``table``.
 
-    Only each file's earliest delivery counts, and files already present in
-    either table are skipped.
+    Only each file's earliest delivery counts.  Files are listed in the table
+    ``<table>_files`` once both outputs are written, and listed files are
+    skipped.  After a stop between the writes, a rerun adds only what is
+    missing from each output.
     """
     if kind not in ("cons", "menu"):
         raise ValueError(f"unknown kind {kind!r}")
-    fresh = _not_yet_loaded(spark, lines.where(F.col("file").startswith(f"{kind}_")),
-                            table, quarantine)
+    done = f"{table}_files"
+    fresh = _without_files_of(spark, lines.where(F.col("file").startswith(f"{kind}_")), done)
     # Both outputs come from one judgement of the lines, kept while they are
     # written; a lost executor's share is recomputed from the lineage.
     judged = landing.judged_lines(landing.earliest_deliveries(fresh)).persist()
     try:
+        files = judged.select("file").distinct()
         rows = landing.sales_rows(judged) if kind == "cons" else landing.listing_rows(judged)
-        _append(rows, table, path, ["source"])
-        _append(landing.quarantined(judged), quarantine, quarantine_path, [])
+        _append(_without_files_of(spark, rows, table), table, path, ["source"])
+        _append(_without_files_of(spark, landing.quarantined(judged), quarantine), quarantine,
+                quarantine_path, [])
+        _append(files, done, f"{path}_files" if path else None, [])
     finally:
         judged.unpersist()
     return catalog.stored(spark, table).select(*rows.columns)
@@ -140,7 +142,7 @@ def ingest_member_json(spark: SparkSession, tables_dir: str, table: str | None =
     staged = catalog.write_table(
         parsed.select("file", "line_no",
                       F.when(~F.col("is_object"), F.col("doc")).alias("doc"), "is_object",
-                      F.col("m").dropFields(members.CORRUPT).alias("m")),
+                      "m"),
         fresh_name("members_parsed"), fresh_dir(spark, "members_parsed"))
     catalog.write_table(members.quarantined_members(staged), quarantine, fresh_dir(spark, quarantine))
     return catalog.write_table(members.flatten_members(staged), table, fresh_dir(spark, table))
@@ -153,12 +155,10 @@ def _type_name(dtype: T.DataType) -> str:
         return f"array<{_type_name(dtype.elementType)}>"
     if isinstance(dtype, T.BooleanType):
         return "boolean"
-    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+    if isinstance(dtype, T.IntegralType):
         return "bigint"
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return "double"
-    if isinstance(dtype, T.DecimalType):
-        return "bigint" if dtype.scale == 0 else "double"
+    if isinstance(dtype, T.FractionalType):
+        return "bigint" if isinstance(dtype, T.DecimalType) and dtype.scale == 0 else "double"
     return "string"
 
 
@@ -185,22 +185,19 @@ def schema_paths(schema: T.StructType, prefix: str = "") -> list[tuple[str, str]
 def member_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``path, type``: the nested schema the member JSON lines imply.
 
-    Valid lines are written as JSON-lines text and read back with Spark's
-    schema inference, a distributed pass that widens types across lines
-    (integers with strings give strings, integers with decimals give
-    doubles, a path only ever NULL gives strings, an always-empty array
-    gives ``array<string>``).  Only the resulting schema, which is metadata,
-    is walked on the driver.
+    One aggregation widens the types over all valid lines: integers with
+    decimals give doubles, and other mixtures, or values only ever NULL, give
+    strings.  Field names are case-sensitive.  Only the resulting schema,
+    which is metadata, is walked on the driver.
     """
-    parsed = members.parsed_members(tables.member_docs(spark, tables_dir))
-    folder = fresh_dir(spark, "member_lines")
-    parsed.where("is_object").select(F.col("doc").alias("value")).write.text(folder)
-    inferred = read_json_lines(spark, folder).schema
-    rows = [(p, t) for p, t in schema_paths(inferred) if p != members.CORRUPT]
+    parsed = members.parsed_members(tables.member_docs(spark, tables_dir)).where("is_object")
+    found = parsed.agg(F.schema_of_variant_agg("v")).first()[0]
+    rows = []
+    if found and found.startswith("OBJECT<"):
+        rows = schema_paths(T.DataType.fromDDL(found.replace("OBJECT<", "STRUCT<")))
     return spark.createDataFrame(rows, "path string, type string")
 
 
-
 # Expected-result SQL (DuckDB) over ``consumption``, ``landing_lines`` and
 # ``member_docs``.
 RELOAD_SOURCE_PARTITION_SQL = """

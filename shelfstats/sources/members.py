@@ -1,10 +1,10 @@
 """Member records delivered as JSON lines.
 
-Each line is parsed once with ``from_json`` against a fixed nested schema.
-Spark's JSON parser puts a line that is not one JSON object into the
-corrupt-record column, which is how lines are quarantined.  ``age`` is read
-as a variant so a JSON integer can be told apart from a string of digits.
-Escaped and raw non-ASCII text read the same.
+Each line is parsed as a variant, which keeps every value's own type, and each
+field is then read on its own: a value of an unexpected type gives NULL for that
+field and the record stays.  A line counts only if it is one valid JSON object.
+Escaped and raw non-ASCII text read the same.  An object that repeats a key is
+not accepted.
 """
 
 from __future__ import annotations
@@ -12,33 +12,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt_record"
+#: Fields of a member record and the types they are read as; ``age`` keeps its own.
+FIELDS = {
+    "firstName": "string", "lastName": "string", "isAlive": "boolean", "age": "variant",
+    "address": "struct<streetAddress: string, city: string, state: string, postalCode: string>",
+    "phoneNumbers": "array<struct<type: string, number: string>>", "children": "array<string>",
+    "spouse": "string", "favorite": "string",
+}
+#: What a value must be to be read as one of these types, as variants name it.
+KINDS = {"boolean": "BOOLEAN%", "struct": "OBJECT%", "array": "ARRAY%"}
 
-MEMBER_JSON_SCHEMA = (
-    "firstName string, lastName string, isAlive boolean, age variant, "
-    "address struct<streetAddress: string, city: string, state: string, postalCode: string>, "
-    "phoneNumbers array<struct<type: string, number: string>>, "
-    "children array<string>, spouse string, favorite string, "
-    f"{CORRUPT} string"
-)
+
+def line_object(doc: Column) -> Column:
+    """The JSON object that a line holds, as a variant; NULL unless it holds just one.
+
+    The parser stops after the first complete value and forgives single quotes.
+    So the line has to parse both as a field's value and as an array's only
+    item: whatever follows the object breaks one of the two.
+    """
+    field = F.try_parse_json(F.concat(F.lit('{"d":'), doc, F.lit("}")))
+    item = F.try_parse_json(F.concat(F.lit("["), doc, F.lit("]")))
+    inner = F.try_variant_get(field, "$.d", "variant")
+    alone = F.try_variant_get(item, "$[1]", "variant").isNull() & item.isNotNull()
+    return F.when(alone & F.schema_of_variant(inner).startswith("OBJECT"), inner)
+
+
+def _field(value: Column, name: str, kind: str) -> Column:
+    found = F.try_variant_get(value, f"$.{name}", kind)
+    shape = KINDS.get(kind.split("<")[0])
+    if shape:
+        found = F.when(F.schema_of_variant(F.try_variant_get(value, f"$.{name}", "variant")).like(shape), found)
+    return found.alias(name)
 
 
 def parsed_members(docs: DataFrame) -> DataFrame:
-    """``file, line_no, doc, m, is_object`` for every non-empty line.
+    """``file, line_no, doc, v, m, is_object`` for every non-empty line.
 
-    ``m`` is the parsed struct and ``is_object`` is true when the line is
-    one JSON object.
+    ``v`` is the line's object, ``m`` its known fields, and ``is_object`` is
+    true when the line is one JSON object.
     """
-    parsed = (docs.where(F.col("doc") != "")
-              .withColumn("m", F.from_json("doc", MEMBER_JSON_SCHEMA,
-                                           {"columnNameOfCorruptRecord": CORRUPT,
-                                            "mode": "PERMISSIVE"})))
-    # Spark's parser stops after the first complete object, so text after
-    # it would go unnoticed; a line must also end where its object ends.
-    whole = F.trim(F.col("doc"))
-    return parsed.withColumn("is_object", F.col("m").isNotNull()
-                             & F.col(f"m.{CORRUPT}").isNull()
-                             & whole.startswith("{") & whole.endswith("}"))
+    return (docs.where(F.col("doc") != "").withColumn("v", line_object(F.col("doc")))
+            .withColumn("is_object", F.col("v").isNotNull())
+            .withColumn("m", F.struct(*(_field(F.col("v"), n, k) for n, k in FIELDS.items()))))
 
 
 def _age() -> Column:

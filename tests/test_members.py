@@ -122,3 +122,16 @@ def test_random_records_flatten_like_python(spark):
         assert got == want
 
     check()
+
+
+def test_only_single_objects_count(spark):
+    """Lines made up for the test: odd values stay, anything but one object goes."""
+    good = ['{"isAlive":"yes","firstName":"A"}', '{"isAlive":1,"firstName":"A"}', '{"address":"x","firstName":"A"}',
+            '{"children":"x","firstName":"A"}', '\t{"firstName":"A"} \r']
+    bad = ["{'firstName':'A'}", '{"age":NaN}', '{"a":1} {"b":2}', '{"a":1} junk}', '{"a":1},{"b":2}', "[]", "1",
+           '{"a":1}, "b":{}', '{"a":']
+    rows = [("f", i, doc) for i, doc in enumerate(good + bad)]
+    parsed = members.parsed_members(spark.createDataFrame(rows, schemas.MEMBER_DOCS))
+    flat = members.flatten_members(parsed).collect()
+    assert sorted(r.line_no for r in flat) == list(range(len(good)))
+    assert {(r.first_name, r.is_alive, r.city, r.children) for r in flat} == {("A", None, None, None)}

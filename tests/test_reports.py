@@ -105,14 +105,24 @@ def test_metrics_report_is_stored(spark, small_dir):
     assert bag(stored.collect()) == bag(jobs.branch_metrics(spark, small_dir).collect())
 
 
-def test_matrix_cells_equal_long_totals(spark, small_dir):
+def test_matrix_cells_equal_long_totals(spark, small_dir, tmp_path):
     report = reports.product_mix_report(spark, small_dir)
     long = {(r.brew, r.flavor): r.consumers for r in report.totals.collect()}
-    flavors = [c for c in report.matrix.columns if c != "brew"]
-    for row in report.matrix.collect():
-        for flavor in flavors:
-            key = (row["brew"], None if flavor == "null" else flavor)
-            assert row[flavor] == long.get(key)
+    flavors = sorted({f for _, f in long if f is not None}) + [None] * any(f is None for _, f in long)
+    report.matrix.write.parquet(str(tmp_path / "matrix"))
+    rows = spark.read.parquet(str(tmp_path / "matrix")).collect()
+    assert {(r[0], f): v for r in rows for f, v in zip(flavors, r[1:], strict=True) if v is not None} \
+        == {k: v for k, v in long.items() if v is not None}
+
+
+def test_matrix_keeps_like_named_flavors_apart(spark, tmp_path):
+    flavors = ["Caramel", "caramel", None, "", "null", "Brew"]
+    rows = [("Tall", f, 10 ** i) for i, f in enumerate(flavors)]
+    matrix = mix.brew_flavor_matrix(spark.createDataFrame(rows, "brew string, flavor string, consumers long"))
+    matrix.write.parquet(str(tmp_path / "matrix"))
+    row = spark.read.parquet(str(tmp_path / "matrix")).first().asDict()
+    assert row == {"brew": "Tall", "empty": 1000, "Brew_2": 100000, "Caramel": 1, "caramel_2": 10,
+                   "null": 10000, "null_2": 100}
 
 
 def test_member_schema_matches_python_inference(spark, small_dir):
@@ -190,3 +200,15 @@ def test_member_ingest_stores_quarantine(spark, small_dir):
     assert bag(spark.table("members_bad").collect()) == duck(small_dir, members.MEMBER_QUARANTINE_SQL)
     assert flat.count() + spark.table("members_bad").count() == duck(
         small_dir, "SELECT COUNT(*) FROM member_docs WHERE doc <> ''")[0][0]
+
+
+def test_ingest_completes_after_a_stop_between_its_writes(spark, small_dir):
+    from shelfstats.sources import tables
+    lines = tables.landing_lines(spark, small_dir)
+    ingest.load_delivered_files(spark, lines, "cons", "whole_load", "whole_bad")
+    spark.table("whole_load").write.partitionBy("source").saveAsTable("half_load")
+    for _ in range(2):
+        ingest.load_delivered_files(spark, lines, "cons", "half_load", "half_bad")
+    for whole, half in (("whole_load", "half_load"), ("whole_bad", "half_bad")):
+        columns = spark.table(whole).columns
+        assert bag(spark.table(half).select(columns).collect()) == bag(spark.table(whole).collect())
