@@ -25,6 +25,7 @@ import os
 import re
 import zlib
 from functools import cache
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +39,9 @@ from shelfstats.sources.tables import read_table
 from shelfstats.workspace import fresh_dir
 
 END_ID = 2
-FILE_BYTES = 32_000_000
+FILE_BYTES = 16_000_000
 NO_ID = -(1 << 63)
-CACHED_PIECES = 600_000
+CACHED_PIECES = 350_000
 CACHED_CHARS = 24
 
 #: A single space between two other characters.  Byte-level vocabularies never
@@ -70,9 +71,8 @@ class Pieces(dict):
         word = piece.rstrip(_MARKS)
         if len(word) < len(piece) and word.isalpha() and self.by_piece:
             marks = piece[len(word):]
-            found = self[word] + (self.marks.get(marks) or self.marks.setdefault(marks, self._encode(marks)))
-        else:
-            found = self._encode(self.before + piece)
+            return self[word] + (self.marks.get(marks) or self.marks.setdefault(marks, self._encode(marks)))
+        found = self._encode(self.before + piece)
         if len(self) < CACHED_PIECES and len(piece) <= CACHED_CHARS:
             self[piece] = found
         return found
@@ -173,23 +173,29 @@ def read_token_files(spark: SparkSession, path: str, kind: str | np.dtype = "<u2
     """Return ``doc_id, start, n_tokens, ids_crc32`` for each document of a folder.
 
     ``start`` counts the ids of all documents before it; ``ids_crc32`` is the
-    checksum of its ids as little-endian unsigned 32-bit integers.
+    checksum of its ids as little-endian unsigned 32-bit integers.  Tasks map
+    the files into memory where the folder is mounted, and load each whole
+    from a store that only Spark reads.
     """
     kind = str(np.dtype(kind).str)
 
+    files = spark.read.format("binaryFile").load(path).where("length > 0")
+    some = files.select("path").first()
+    mounted = some is not None and some.path.startswith("file:")
+
     def documents(batches):
         for batch in batches:
-            for name, content in zip(batch["file"], batch["content"], strict=True):
-                tokens = TokenFile(content.as_buffer(), kind)
+            for name, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
+                tokens = TokenFile(unquote(urlparse(name).path) if mounted else content.as_buffer(), kind)
                 sizes = np.diff(tokens.ends, prepend=0)
                 sums = [zlib.crc32(tokens[i].astype("<u4")) for i in range(len(tokens))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([name.as_py()] * len(tokens)), pa.array(tokens.doc_ids),
+                    [pa.array([name.rpartition("/")[2]] * len(tokens)), pa.array(tokens.doc_ids),
                      pa.array(tokens.ends - sizes), pa.array(sizes), pa.array(sums, pa.int64())],
                     names=["file", "doc_id", "begin", "n_tokens", "ids_crc32"])
 
-    files = spark.read.format("binaryFile").load(path).where("length > 0")
-    found = files.select(F.substring_index("path", "/", -1).alias("file"), "content").mapInArrow(
+    content = F.lit(None).cast("binary").alias("content") if mounted else F.col("content")
+    found = files.select("path", content).mapInArrow(
         documents, "file string, doc_id long, begin long, n_tokens long, ids_crc32 long")
     found = stored(found, "token-index")
     bases = file_bases(found.groupBy("file").agg(F.sum("n_tokens").alias("tokens")))

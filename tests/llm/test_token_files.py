@@ -43,6 +43,8 @@ def test_round_trip(spark, tmp_path):
     assert got == {i: w[:3] for i, w in want.items()}
     mapped = [token_files.TokenFile(str(p)) for p in sorted(Path(path).glob("part-*"))]
     assert len(mapped) > 3
+    whole = token_files.TokenFile(next(Path(path).glob("part-*")).read_bytes())
+    assert any(whole.tokens.tolist() == m.tokens.tolist() for m in mapped)
     assert [(i, f[k].tolist()) for f in mapped for k, i in enumerate(f.doc_ids.tolist())] \
         == [(i, w[3]) for i, w in want.items()]
 
