@@ -45,6 +45,12 @@ def file_kind(file: Column) -> Column:
             .otherwise(F.lit("other")))
 
 
+def file_date(file: Column) -> Column:
+    """The date in a file's name, the third part between ``_``; NULL if it is none."""
+    text = F.get(F.split(file, "_", -1), 2)
+    return F.when(text.rlike(r"^[0-9]{8}\z"), F.try_to_timestamp(text, F.lit("yyyyMMdd"))).cast("date")
+
+
 def file_source(file: Column) -> Column:
     """The source letter: text between the first and second ``_``."""
     return F.substring_index(F.substring_index(file, "_", 2), "_", -1)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfstats.sources.landing import earliest_deliveries, judged_lines
+from shelfstats.functions.lines import file_date
+from shelfstats.sources.landing import (INGEST_CONSUMPTION_FILES_SQL, earliest_deliveries,
+                                        ingest_sales_files, judged_lines)
 
 
 def landing_line_errors(lines: DataFrame) -> DataFrame:
@@ -67,9 +69,7 @@ def late_file_arrivals(lines: DataFrame) -> DataFrame:
              .where(F.size("_p") >= 3)
              .select("file", "arrival",
                      F.get("_p", 0).alias("kind"), F.get("_p", 1).alias("source"),
-                     F.when(F.get("_p", 2).rlike(r"^[0-9]{8}\z"),
-                            F.try_to_timestamp(F.get("_p", 2), F.lit("yyyyMMdd")))
-                     .cast("date").alias("file_date"))
+                     file_date(F.col("file")).alias("file_date"))
              .where(F.col("file_date").isNotNull()))
     dates = (files.groupBy("kind", "source", F.col("file_date").alias("d"))
              .agg(F.min("arrival").alias("first_arrival")))
@@ -93,7 +93,46 @@ def late_file_arrivals(lines: DataFrame) -> DataFrame:
                     F.col("n_overtaken").cast("bigint").alias("n_overtaken")))
 
 
+def daily_consumers(lines: DataFrame) -> DataFrame:
+    """``source, day, n_files, n_rows, consumers, consumers_7d`` from the valid
+    lines of sales files, by the date in the file's name.
+
+    Every calendar day from a source's first to its last has a row, so days
+    without deliveries show as zeros.  Lines are summed per file before days
+    are formed; the seven-day window then sees one row per day.
+    """
+    rows, _ = ingest_sales_files(lines)
+    files = rows.groupBy("source", "file").agg(F.count(F.lit(1)).alias("n_rows"),
+                                               F.sum("consumer").alias("consumers"))
+    days = (files.withColumn("day", file_date(F.col("file"))).where(F.col("day").isNotNull())
+            .groupBy("source", "day")
+            .agg(F.count(F.lit(1)).alias("n_files"), F.sum("n_rows").alias("n_rows"),
+                 F.sum("consumers").alias("consumers")))
+    calendar = (days.groupBy("source").agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
+                .select("source", F.explode("days").alias("day")))
+    week = Window.partitionBy("source").orderBy("day").rowsBetween(-6, Window.currentRow)
+    return (calendar.join(days, ["source", "day"], "left").fillna(0)
+            .withColumn("consumers_7d", F.sum("consumers").over(week)))
+
+
 # Expected-result SQL (DuckDB) over a table named ``landing_lines``.
+DAILY_CONSUMERS_SQL = """
+WITH r AS (SELECT source, file, consumer,
+                  CASE WHEN regexp_full_match(split_part(file, '_', 3), '[0-9]{8}')
+                       THEN CAST(try_strptime(split_part(file, '_', 3), '%Y%m%d') AS DATE) END AS day
+           FROM (""" + INGEST_CONSUMPTION_FILES_SQL + """)),
+     d AS (SELECT source, day, COUNT(DISTINCT file) AS n_files, COUNT(*) AS n_rows,
+                  COALESCE(SUM(consumer), 0) AS consumers
+           FROM r WHERE day IS NOT NULL GROUP BY source, day),
+     c AS (SELECT source, CAST(unnest(generate_series(MIN(day), MAX(day), INTERVAL 1 DAY)) AS DATE) AS day
+           FROM d GROUP BY source)
+SELECT c.source, c.day, COALESCE(n_files, 0) AS n_files, COALESCE(n_rows, 0) AS n_rows,
+       CAST(COALESCE(consumers, 0) AS BIGINT) AS consumers,
+       CAST((SELECT COALESCE(SUM(w.consumers), 0) FROM d w WHERE w.source = c.source
+             AND w.day BETWEEN c.day - 6 AND c.day) AS BIGINT) AS consumers_7d
+FROM c LEFT JOIN d ON c.source = d.source AND c.day = d.day
+"""
+
 DUPLICATE_FILE_DELIVERIES_SQL = """
 WITH d AS (SELECT file, arrived_at FROM landing_lines GROUP BY file, arrived_at),
      f AS (SELECT file, COUNT(*) AS n_deliveries, MIN(arrived_at) AS first_arrival,

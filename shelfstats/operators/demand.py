@@ -20,6 +20,14 @@ from pyspark.sql import functions as F
 
 KEYS = ["source", "product"]
 
+#: Counts from here on are keying errors, not sales.
+KEYING_ERROR = 1_000_000_000
+
+
+def plausible_sales(sales: DataFrame) -> DataFrame:
+    """Sales without keying errors; records with a NULL count stay."""
+    return sales.where(F.col("consumer").isNull() | (F.col("consumer") < KEYING_ERROR))
+
 
 def source_totals(sales: DataFrame) -> DataFrame:
     """``source, product, consumers``: consumers summed per source and product.
@@ -57,6 +65,43 @@ def branch_consumers(demand: DataFrame) -> DataFrame:
     return demand.groupBy("branch").agg(F.sum("consumers").alias("consumers"))
 
 
+def branch_demand_share(menu: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each branch's demand for a product against the product's chain total.
+
+    Returns ``branch, product, consumers, chain_consumers, share,
+    credited_share``.  ``credited_share`` is what all branches together are
+    credited with; above 1, sales are credited more than once.
+    """
+    demand = branch_demand(menu, sales, "product")
+    credited = (demand.where(F.col("product").isNotNull())
+                .groupBy("product").agg(F.sum("consumers").alias("credited")))
+    chain = sales.groupBy("product").agg(F.sum("consumer").alias("chain_consumers"))
+    total = F.nullif("chain_consumers", F.lit(0))
+    return (demand.join(credited.join(chain, "product"), "product")
+            .select("branch", "product", "consumers", "chain_consumers",
+                    (F.col("consumers") / total).alias("share"),
+                    (F.col("credited") / total).alias("credited_share")))
+
+
+def delivery_effect(menu: DataFrame, sales: DataFrame) -> DataFrame:
+    """How newly delivered rows change each branch's consumers.
+
+    Both tables have a ``file`` column, NULL in rows that were there before
+    the deliveries.  Returns ``branch, n_new_listings, consumers_before,
+    consumers_after``.  Listings are counted per key first, so one join of
+    two small aggregates answers both questions.
+    """
+    old, consumer = F.col("file").isNull(), F.col("consumer")
+    totals = sales.where(F.col("product").isNotNull()).groupBy(*KEYS).agg(
+        F.sum(F.when(old, consumer)).alias("total_before"), F.sum(consumer).alias("total_after"))
+    listed = menu.groupBy("branch", *KEYS).agg(
+        F.count_if(old).alias("n_old"), F.count(F.lit(1)).alias("n_all"))
+    return (listed.join(totals, KEYS, "left").groupBy("branch").agg(
+        F.sum(F.col("n_all") - F.col("n_old")).alias("n_new_listings"),
+        F.sum(F.when(F.col("n_old") > 0, F.col("n_old") * F.col("total_before"))).alias("consumers_before"),
+        F.sum(F.col("n_all") * F.col("total_after")).alias("consumers_after")))
+
+
 def chain_total(sales: DataFrame) -> DataFrame:
     """One row: ``consumers`` over every sales row, ``n_rows``, ``n_null``."""
     return sales.agg(
@@ -106,6 +151,16 @@ FROM m JOIN t ON m.source = t.source AND m.product = t.product
 GROUP BY m.branch
 """
 
+BRANCH_DEMAND_SHARE_SQL = """
+WITH d AS (""" + BRANCH_DEMAND_BY_PRODUCT_SQL + """),
+     c AS (SELECT product, SUM(consumer) AS chain_consumers FROM consumption GROUP BY product)
+SELECT d.branch, d.product, d.consumers, CAST(chain_consumers AS BIGINT) AS chain_consumers,
+       d.consumers / NULLIF(CAST(chain_consumers AS DOUBLE), 0) AS share,
+       CAST(SUM(d.consumers) OVER (PARTITION BY d.product) AS DOUBLE)
+         / NULLIF(CAST(chain_consumers AS DOUBLE), 0) AS credited_share
+FROM d JOIN c ON d.product = c.product
+"""
+
 CHAIN_TOTAL_SQL = """
 SELECT CAST(SUM(consumer) AS BIGINT) AS consumers,
        CAST(COUNT(*) AS BIGINT) AS n_rows,

@@ -7,10 +7,15 @@ nothing.  Everything is a DataFrame plan; no row passes through the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfstats import schemas
+from shelfstats.functions.lines import NULL_MARK
+from shelfstats.operators import demand
 from shelfstats.plans import catalog
 from shelfstats.sources import landing, members, tables
 from shelfstats.workspace import fresh_dir, fresh_name
@@ -106,6 +111,63 @@ def load_delimited_table(spark: SparkSession, tables_dir: str, database: str | N
     return catalog.stored(spark, name)
 
 
+def load_sales_folder(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Append all comma-delimited sales files under ``folder`` to a typed table.
+
+    Each line is ``product,consumer``; only a line feed ends it.  A count that
+    is no 32-bit integer is NULL, as is a product that is empty or ``\\N``.
+    The table is created if it does not exist, and returned.
+    """
+    table = table or fresh_name("sales_files")
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+    _append(landing.typed_sales_lines(lines, NULL_MARK), table, fresh_dir(spark, table), [])
+    return catalog.stored(spark, table)
+
+
+def database_setup(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Store every input as a typed table of one namespace and list its tables.
+
+    Returns ``table_name, n_columns, n_rows``, counted from what the namespace
+    holds.  A rerun points the tables to new files; old ones stay on disk.
+    """
+    database = database or fresh_name("chain")
+    catalog.create_database(spark, database, fresh_dir(spark, database))
+    for name in schemas.BY_TABLE:
+        catalog.write_table(tables.read_table(spark, tables_dir, name), f"{database}.{name}",
+                            fresh_dir(spark, name), mode="overwrite")
+    counts = []
+    for row in catalog.list_tables(spark, database).collect():
+        held = catalog.stored(spark, f"{database}.{row.tableName}")
+        counts.append(held.agg(F.lit(row.tableName.lower()).alias("table_name"),
+                               F.lit(len(held.columns)).alias("n_columns"),
+                               F.count(F.lit(1)).alias("n_rows")))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def apply_deliveries(spark: SparkSession, tables_dir: str, listings: str | None = None,
+                     sales: str | None = None) -> DataFrame:
+    """Add delivered files to the chain's stored tables and show the effect.
+
+    The tables ``listings`` and ``sales`` start as the chain's listings and
+    consumption, if they do not exist, and take each delivered file once;
+    invalid lines go to ``<table>_quarantine``.  So a rerun adds no rows.
+    Returns each branch's new listings and its consumers before and after.
+    """
+    lines = tables.landing_lines(spark, tables_dir)
+    held = []
+    for kind, table, start in (("menu", listings or fresh_name("chain_listings"), "listings"),
+                               ("cons", sales or fresh_name("chain_sales"), "consumption")):
+        if not _table_exists(spark, table):
+            rows = tables.read_table(spark, tables_dir, start).select(
+                "*", F.lit(None).cast("string").alias("file"), F.lit(None).cast("int").alias("line_no"))
+            catalog.write_partitioned(rows, table, ["source"], fresh_dir(spark, table))
+        quarantine = f"{table}_quarantine"
+        load_delivered_files(spark, lines, kind, table, quarantine, fresh_dir(spark, table),
+                             fresh_dir(spark, quarantine))
+        held.append(catalog.stored(spark, table))
+    return demand.delivery_effect(*held)
+
+
 def reload_source_partition(spark: SparkSession, tables_dir: str, source: str = RELOADED_SOURCE,
                             table: str | None = None) -> DataFrame:
     """Replace one source's stored sales with a fresh load of its files.
@@ -207,6 +269,23 @@ SELECT source, product, consumer FROM (""" + landing.INGEST_CONSUMPTION_FILES_SQ
 WHERE source = 'b' AND starts_with(file, 'cons_b_')
 """
 
+DATABASE_SETUP_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, {len(schema)} AS n_columns, COUNT(*) AS n_rows FROM {name}"
+    for name, schema in schemas.BY_TABLE.items())
+
+APPLY_DELIVERIES_SQL = """
+WITH m AS (SELECT source, product, branch, 0 AS is_new FROM listings UNION ALL
+           SELECT source, product, branch, 1 FROM (""" + landing.INGEST_LISTING_FILES_SQL + """)),
+     s AS (SELECT source, product, consumer, 0 AS is_new FROM consumption UNION ALL
+           SELECT source, product, consumer, 1 FROM (""" + landing.INGEST_CONSUMPTION_FILES_SQL + """)),
+     t AS (SELECT source, product, SUM(consumer) FILTER (WHERE is_new = 0) AS before,
+                  SUM(consumer) AS after FROM s GROUP BY source, product)
+SELECT m.branch, CAST(SUM(is_new) AS BIGINT) AS n_new_listings,
+       CAST(SUM(before) FILTER (WHERE is_new = 0) AS BIGINT) AS consumers_before,
+       CAST(SUM(after) AS BIGINT) AS consumers_after
+FROM m LEFT JOIN t ON m.source = t.source AND m.product = t.product GROUP BY m.branch
+"""
+
 INGEST_MEMBER_JSON_SQL = """
 WITH v AS (SELECT file, line_no, TRY_CAST(doc AS JSON) AS j FROM member_docs
            WHERE doc <> '' AND json_type(TRY_CAST(doc AS JSON)) = 'OBJECT')

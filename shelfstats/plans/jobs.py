@@ -16,7 +16,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfstats.operators import assortment, audit, deliveries, demand, mix, picks, words
+from shelfstats.operators import (assortment, audit, deliveries, demand, menus, mix, picks, significance,
+                                  words)
 from shelfstats.sources import landing, members, tables
 
 OVERLAP_LEFT = "Branch1"
@@ -93,6 +94,21 @@ def source_product_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand.source_totals(_sales(spark, tables_dir))
 
 
+def branch_demand_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each branch's demand as a share of the product's chain total."""
+    return demand.branch_demand_share(_menu(spark, tables_dir), _sales(spark, tables_dir))
+
+
+def daily_consumers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered consumers per source and day, with a seven-day total."""
+    return deliveries.daily_consumers(tables.landing_lines(spark, tables_dir))
+
+
+def best_seller_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether brews and flavors sell differently by more than chance."""
+    return significance.best_seller_significance(_sales(spark, tables_dir))
+
+
 def chain_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consumers over every sales row of the chain."""
     return demand.chain_total(_sales(spark, tables_dir))
@@ -100,6 +116,16 @@ def chain_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Assortment.
 
+def menu_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best sellers of each branch's suppliers that it does not list yet."""
+    return menus.menu_suggestions(_menu(spark, tables_dir), _sales(spark, tables_dir), TOP_K)
+
+
+def products_listed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Beverages that share menus, against what chance would give."""
+    return menus.products_listed_together(_menu(spark, tables_dir))
+
+
 def branch_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All listing rows of one branch."""
     return assortment.branch_rows(_menu(spark, tables_dir), LISTED_BRANCH)

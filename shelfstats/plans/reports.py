@@ -14,12 +14,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfstats.operators import assortment, mix, picks
-from shelfstats.operators.demand import branch_demand
+from shelfstats.operators.demand import KEYS, branch_demand, source_totals
 from shelfstats.plans import catalog, jobs
 from shelfstats.sources import tables
-from shelfstats.sources.files import write_csv
+from shelfstats.sources.files import read_csv, write_csv
 from shelfstats.workspace import fresh_dir, fresh_name
 
 PROPERTIES = {"Comment": "this is a comment", "note": "This is a note"}
@@ -72,6 +73,22 @@ def product_mix_report(spark: SparkSession, tables_dir: str, csv_path: str | Non
                       matrix=matrix, csv_path=csv_path)
 
 
+def export_menu_csv(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Export every source's menus with their consumers as CSV, a folder per source.
+
+    Returns ``source, branch, product, consumers`` read back from the export.
+    The folder must not exist yet.  A source is never NULL, so the folder that
+    Spark uses for both NULL and empty text is read as the empty source.
+    """
+    path = path or fresh_dir(spark, "menu_csv")
+    menu = (tables.listings(spark, tables_dir).select("source", "branch", "product").distinct()
+            .join(source_totals(tables.consumption(spark, tables_dir)), KEYS, "left")
+            .select("source", "branch", "product", "consumers"))
+    write_csv(menu.hint("rebalance", "source"), path, partition_by=["source"])
+    back = read_csv(spark, path, "branch string, product string, consumers bigint, source string")
+    return back.select(F.coalesce("source", F.lit("")).alias("source"), "branch", "product", "consumers")
+
+
 def brew_flavor_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`product_mix_report` and return its brew-by-flavor cross-tab."""
     return product_mix_report(spark, tables_dir).matrix
@@ -212,6 +229,13 @@ def partition_sales_by_source(spark: SparkSession, tables_dir: str,
 # ``consumption``.
 PARTITION_CONSUMPTION_BY_SOURCE_SQL = "SELECT source, product, consumer FROM consumption"
 
+EXPORT_MENU_CSV_SQL = """
+WITH t AS (SELECT source, product, SUM(consumer) AS consumers FROM consumption GROUP BY source, product)
+SELECT l.source, l.branch, l.product, CAST(t.consumers AS BIGINT) AS consumers
+FROM (SELECT DISTINCT source, branch, product FROM listings) l
+LEFT JOIN t ON l.source = t.source AND l.product = t.product
+"""
+
 TABLE_MAINTENANCE_SQL = """
 SELECT r.branch, r.product
 FROM (SELECT product FROM listings WHERE branch = 'Branch1') l

@@ -14,6 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+#: Quotes are doubled and outer spaces kept, as spreadsheets expect.
+CSV_FORMAT = {"header": "true", "escape": '"', "lineSep": "\n",
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+#: A code point that is never a character, so no text is taken for a missing value.
+NO_TEXT = "\uffff"
+
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str,
                    sep: str = ",") -> DataFrame:
@@ -47,9 +54,21 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists",
     """Write ``df`` as CSV files with a header line into a new folder.
 
     The default mode refuses an existing folder, so a report is never
-    silently replaced or mixed with an earlier run.
+    silently replaced or mixed with an earlier run.  NULL is written as an
+    empty field and empty text as ``""``; :func:`read_csv` tells them apart.
     """
-    writer = df.write.mode(mode).option("header", "true")
+    writer = df.write.mode(mode).options(**CSV_FORMAT)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Rows written by :func:`write_csv`, every value as it was.
+
+    Columns that the files are partitioned by come last.  Text may hold line
+    breaks, so each file is read by one task.
+    """
+    return (spark.read.schema(schema).options(**CSV_FORMAT)
+            .option("multiLine", "true").option("nullValue", NO_TEXT).option("emptyValue", "")
+            .csv(path))

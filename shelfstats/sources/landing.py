@@ -33,12 +33,14 @@ HEADERS = {"menu": "product,branch", "cons": "product,consumer"}
 def earliest_deliveries(lines: DataFrame) -> DataFrame:
     """Lines of each file's earliest delivery only.
 
-    The earliest arrival per file is one small aggregate row per file; the
-    lines are semi-joined to it, so a very large file never has to sit in
-    one window partition.
+    Only files that were delivered again are looked up, and these are few,
+    so the text of all other lines stays where it was read.
     """
-    first = lines.groupBy("file").agg(F.min("arrived_at").alias("arrived_at"))
-    return lines.join(first, ["file", "arrived_at"], "left_semi")
+    again = (lines.groupBy(F.col("file").alias("again"))
+             .agg(F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))
+             .where(F.col("last") > F.col("first")))
+    return lines.join(again, (F.col("file") == F.col("again")) & (F.col("arrived_at") > F.col("first")),
+                      "left_anti")
 
 
 def judged_lines(lines: DataFrame) -> DataFrame:
@@ -154,14 +156,19 @@ def delimited_sales_rows(lines: DataFrame) -> DataFrame:
     NULL when missing, ``\\N`` or malformed; later fields are ignored.  Only
     empty lines are dropped.
     """
-    clean = strip_line(F.col("value"))
-    parts = fields(F.col("_clean"))
+    return typed_sales_lines(lines.where(F.col("file").startswith("cons_")))
+
+
+def typed_sales_lines(lines: DataFrame, null_mark: str = "") -> DataFrame:
+    """``product, consumer`` of each line in ``value`` that is not empty.
+
+    A product that is empty or ``null_mark`` is NULL.
+    """
     product = F.get(F.col("_parts"), 0)
-    return (lines.where(F.col("file").startswith("cons_"))
-            .withColumn("_clean", clean)
+    return (lines.withColumn("_clean", strip_line(F.col("value")))
             .where(F.col("_clean") != "")
-            .withColumn("_parts", parts)
-            .select(F.when(product != "", product).alias("product"),
+            .withColumn("_parts", fields(F.col("_clean")))
+            .select(F.when(~product.isin("", null_mark), product).alias("product"),
                     int32_or_null(F.coalesce(F.get(F.col("_parts"), 1), F.lit(""))).alias("consumer")))
 
 
@@ -223,6 +230,18 @@ SELECT file, kind, CAST(COUNT(*) AS BIGINT) AS n_lines,
 FROM s GROUP BY file, kind
 """
 
+# Loading the same deliveries from text files: ``\\N`` is a missing product there.
+LOAD_SALES_FOLDER_SQL = """
+WITH l AS (SELECT unnest(string_split(value, chr(10))) AS value FROM landing_lines
+           WHERE starts_with(file, 'cons_')),
+     d AS (SELECT regexp_replace(regexp_replace(value, '^\\x{FEFF}', ''), '\\r$', '') AS c FROM l),
+     p AS (SELECT string_split(c, ',') AS p FROM d WHERE c <> '')
+SELECT CASE WHEN p[1] NOT IN ('', '\\N') THEN p[1] END AS product,
+       CASE WHEN regexp_full_match(COALESCE(p[2], ''), '-?[0-9]+') THEN TRY_CAST(p[2] AS INTEGER) END
+         AS consumer
+FROM p
+"""
+
 LOAD_DELIMITED_TABLE_SQL = """
 WITH d AS (SELECT regexp_replace(regexp_replace(value, '^\\x{FEFF}', ''), '\\r$', '') AS c
            FROM landing_lines WHERE starts_with(file, 'cons_')),

@@ -6,8 +6,8 @@ from __future__ import annotations
 import pytest
 
 from helpers import bag, duck
-from shelfstats.operators import assortment, audit, deliveries, demand, mix, picks, words
-from shelfstats.plans import jobs
+from shelfstats.operators import assortment, audit, deliveries, demand, menus, mix, picks, words
+from shelfstats.plans import ingest, jobs, reports
 from shelfstats.sources import landing, members
 
 CASES = [
@@ -64,6 +64,13 @@ CASES = [
     (jobs.rejections_by_reason, landing.REJECTIONS_BY_REASON_SQL),
     (jobs.members_by_favorite, members.MEMBERS_BY_FAVORITE_SQL),
     (jobs.member_phone_numbers, members.MEMBER_PHONE_NUMBERS_SQL),
+    (jobs.branch_demand_share, demand.BRANCH_DEMAND_SHARE_SQL),
+    (jobs.daily_consumers, deliveries.DAILY_CONSUMERS_SQL),
+    (jobs.menu_suggestions, menus.MENU_SUGGESTIONS_SQL),
+    (jobs.products_listed_together, menus.PRODUCTS_LISTED_TOGETHER_SQL),
+    (ingest.apply_deliveries, ingest.APPLY_DELIVERIES_SQL),
+    (ingest.database_setup, ingest.DATABASE_SETUP_SQL),
+    (reports.export_menu_csv, reports.EXPORT_MENU_CSV_SQL),
 ]
 
 
