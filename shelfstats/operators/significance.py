@@ -6,7 +6,6 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfstats.functions.names import brew, flavor
 from shelfstats.operators.demand import plausible_sales
@@ -35,10 +34,9 @@ def beta_share(x: float, a: float, b: float) -> float:
     return math.exp(scale) * value / a
 
 
-@F.udf(T.DoubleType())
-def f_tail(f, between, within):
-    """The probability that an F distribution exceeds ``f``; run once per factor."""
-    return None if f is None else beta_share(within / (within + between * f), within / 2, between / 2)
+def f_tail(f: float, between: int, within: int) -> float:
+    """The probability that an F distribution exceeds ``f``."""
+    return beta_share(within / (within + between * f), within / 2, between / 2)
 
 
 def best_seller_significance(sales: DataFrame) -> DataFrame:
@@ -48,6 +46,9 @@ def best_seller_significance(sales: DataFrame) -> DataFrame:
     p_value``, one row each for ``brew`` and ``flavor``.  Products whose name
     has no flavor are left out.  The last two are NULL if there are too few
     groups or products, or if products never differ within their groups.
+
+    Spark does the analysis at once; only its two rows come to the driver,
+    where their probabilities are worked out.
     """
     factors = sales.sparkSession.createDataFrame([("brew",), ("flavor",)], "factor string")
     parts = F.explode(F.create_map(F.lit("brew"), brew("product"), F.lit("flavor"), flavor("product")))
@@ -68,8 +69,12 @@ def best_seller_significance(sales: DataFrame) -> DataFrame:
     free_between, free_within = F.col("n_groups") - 1, F.col("n_products") - F.col("n_groups")
     statistic = F.when(F.col("differs") & (free_between >= 1) & (free_within >= 1),
                        (F.col("between") / free_between) / (F.col("within") / free_within))
-    return (factors.join(tested, "factor", "left").withColumn("f_statistic", statistic)
-            .select("factor", F.coalesce("n_products", F.lit(0)).alias("n_products"),
-                    F.coalesce("n_groups", F.lit(0)).alias("n_groups"), F.col("top.part").alias("best"),
-                    (-F.col("top.least")).alias("consumers"), "f_statistic",
-                    f_tail("f_statistic", free_between, free_within).alias("p_value")))
+    report = (factors.join(tested, "factor", "left").withColumn("f_statistic", statistic)
+              .select("factor", F.coalesce("n_products", F.lit(0)).alias("n_products"),
+                      F.coalesce("n_groups", F.lit(0)).alias("n_groups"), F.col("top.part").alias("best"),
+                      (-F.col("top.least")).alias("consumers"), "f_statistic"))
+    rows = [(*r, None if r.f_statistic is None
+             else f_tail(r.f_statistic, r.n_groups - 1, r.n_products - r.n_groups)) for r in report.collect()]
+    return sales.sparkSession.createDataFrame(
+        rows, "factor string, n_products bigint, n_groups bigint, best string, consumers bigint, "
+              "f_statistic double, p_value double")

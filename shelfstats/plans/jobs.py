@@ -105,7 +105,7 @@ def daily_consumers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def best_seller_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether brews and flavors sell differently by more than chance."""
+    """Whether brews and flavors sell differently by more than chance; runs at once."""
     return significance.best_seller_significance(_sales(spark, tables_dir))
 
 
