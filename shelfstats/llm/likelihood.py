@@ -12,6 +12,7 @@ saw, and the next pass starts from the average with other words masked.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -108,7 +109,10 @@ def word_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 def train_network(docs: DataFrame, text: str = "text", passes: int = PASSES,
                   mask_every: int = MASK_EVERY) -> WindowNetwork:
-    """Train on all texts; a shard is a block of them of bounded size."""
+    """Train on all texts; a shard is a block of them of bounded size.
+
+    The copies are averaged as they arrive, so memory doesn't grow with their number.
+    """
     rows = docs.select(F.col(text).alias("text"))
     network = WindowNetwork.fresh()
     for step in range(passes):
@@ -126,13 +130,15 @@ def train_network(docs: DataFrame, text: str = "text", passes: int = PASSES,
                         [pa.array(range(PARTS), pa.int32()), pa.array([len(masked)] * PARTS, pa.int64()),
                          pa.array([p.tobytes() for p in parts], pa.binary())], names=["part", "words", "weights"])
 
-        def average(key, batches):
+        def average(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total, words = 0.0, 0
-            for count, weights in zip(batches["words"].to_pylist(), batches["weights"], strict=True):
-                total = total + np.frombuffer(weights.as_buffer(), dtype=np.float32) * float(count)
-                words += count
-            return pa.table({"part": pa.array([key[0].as_py()], pa.int32()),
-                             "weights": pa.array([(total / words).astype(np.float32).tobytes()], pa.binary())})
+            for batch in batches:
+                for count, weights in zip(batch["words"].to_pylist(), batch["weights"], strict=True):
+                    total = total + np.frombuffer(weights.as_buffer(), dtype=np.float32) * float(count)
+                    words += count
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([key[0].as_py()], pa.int32()),
+                 pa.array([(total / words).astype(np.float32).tobytes()], pa.binary())], names=["part", "weights"])
 
         found = (rows.mapInArrow(learn, "part int, words long, weights binary").groupBy("part")
                  .applyInArrow(average, "part int, weights binary").collect())
