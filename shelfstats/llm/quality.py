@@ -28,6 +28,7 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 CONTENT_SHARE = 0.5
 TRAINING_DOCS = 1000
+SEQUENCE = 512
 SYMBOLS = b"#*$%&|<>"
 CONTENT, BOILERPLATE = 0, 1
 
@@ -125,7 +126,13 @@ class LineField:
 
     def fit(self, lines: list[np.ndarray], labels: list[int], steps: int = 80, rate: float = 0.2,
             decay: float = 1e-3) -> LineField:
-        """Raise the likelihood of sequences with one label each, by Adam on all of them at once."""
+        """Raise the likelihood of sequences with one label each, by Adam on all of them at once.
+
+        They are laid side by side, so one of more than :data:`SEQUENCE` lines is
+        cut into several, which keeps a very long document from widening all.
+        """
+        labels = [label for rows, label in zip(lines, labels, strict=True) for _ in range(0, len(rows), SEQUENCE)]
+        lines = [rows[at:at + SEQUENCE] for rows in lines for at in range(0, len(rows), SEQUENCE)]
         longest = max(map(len, lines))
         x = np.zeros((longest, len(lines), self.weights.shape[0]))
         there = np.zeros((longest, len(lines), 1))

@@ -68,3 +68,10 @@ def test_missing_labels_and_empty_table(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert quality.train_lines(none, labels) is None
     assert quality.judge_quality(none, None).count() == 0
+
+
+def test_a_very_long_training_document_does_not_widen_the_others():
+    lines = [np.tile([1.0, 0.0], (200_000, 1)), np.array([[0.0, 1.0]])]
+    field = quality.LineField(2).fit(lines, [quality.CONTENT, quality.BOILERPLATE], steps=20)
+    assert field.decode(np.array([[1.0, 0.0]] * 3)) == [quality.CONTENT] * 3
+    assert field.decode(np.array([[0.0, 1.0]])) == [quality.BOILERPLATE]
