@@ -27,6 +27,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MOST_EPOCHS = 2
 BUCKETS = 65536
+LEAST_QUALITY = 0.1
 SEED = 20
 SYMBOLS_SQL = r"[#*$%&|<>!]+"
 
@@ -39,7 +40,7 @@ def word_count(text: Column) -> Column:
 def plainness(text: Column, size: Column) -> Column:
     """Quality weight from 0.1 to 1: how few runs of symbols there are for each word."""
     symbols = F.coalesce(F.regexp_count(text, F.lit(SYMBOLS_SQL)), F.lit(0))
-    return F.greatest(F.lit(0.1), 1 - symbols / F.greatest(size, F.lit(1)))
+    return F.greatest(F.lit(LEAST_QUALITY), 1 - symbols / F.greatest(size, F.lit(1)))
 
 
 def measured(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -57,7 +58,8 @@ def measured(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def _bucket() -> Column:
-    return F.floor((1 - F.exp(-F.col("key"))) * BUCKETS)
+    """The range a key is in; none holds many documents, whatever their quality."""
+    return F.floor((1 - F.exp(-LEAST_QUALITY * F.col("key"))) * BUCKETS)
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,

@@ -74,3 +74,11 @@ def test_better_documents_come_first(spark):
 
 def test_empty_table(spark):
     assert mixing.mix(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_no_key_range_holds_much_of_a_source(spark):
+    for text in ("plain words", "# # # #"):
+        docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"),
+                                          F.lit("a").alias("source"))
+        held = mixing.measured(docs).groupBy(mixing._bucket()).count().agg(F.max("count")).first()[0]
+        assert held < 40
