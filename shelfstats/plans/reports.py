@@ -138,6 +138,22 @@ def store_overlap(spark: SparkSession, tables_dir: str, table: str | None = None
     return table
 
 
+def overlap_rows(stored: DataFrame) -> DataFrame:
+    """``branch, product`` of a stored overlap.
+
+    An empty value reads back as NULL from a partition column.  The overlap
+    joins on the product and so has no NULL one: such a row's name is empty.
+    """
+    return stored.select("branch", F.coalesce("product", F.lit("")).alias("product"))
+
+
+def overlap_partition_names(spark: SparkSession, table: str) -> DataFrame:
+    """``partition`` of a stored overlap, the one of the empty name as ``product=``."""
+    empty = F.col("partition") == "product=__HIVE_DEFAULT_PARTITION__"
+    return catalog.list_partitions(spark, table).select(
+        F.when(empty, "product=").otherwise(F.col("partition")).alias("partition"))
+
+
 @dataclass
 class OverlapPublication:
     """Outputs of :func:`overlap_publish`."""
@@ -157,8 +173,8 @@ def overlap_publish(spark: SparkSession, tables_dir: str, table: str | None = No
     view = view or fresh_name("common_view")
     common = catalog.publish_view(jobs.common_products(spark, tables_dir), view)
     return OverlapPublication(table=table,
-                              rows=catalog.stored(spark, table).select("branch", "product"),
-                              partitions=catalog.list_partitions(spark, table),
+                              rows=overlap_rows(catalog.stored(spark, table)),
+                              partitions=overlap_partition_names(spark, table),
                               view=view, common=common)
 
 
@@ -169,7 +185,7 @@ def overlap_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def overlap_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the overlap table and list its partitions."""
-    return catalog.list_partitions(spark, store_overlap(spark, tables_dir))
+    return overlap_partition_names(spark, store_overlap(spark, tables_dir))
 
 
 def publish_common_view(spark: SparkSession, tables_dir: str, view: str | None = None) -> DataFrame:
@@ -197,7 +213,7 @@ def table_maintenance(spark: SparkSession, tables_dir: str, product: str = jobs.
     rows = catalog.delete_rows(spark, table, "product", product,
                                staging_path=fresh_dir(spark, "staging"))
     return Maintenance(table=table, properties=catalog.table_properties(spark, table),
-                       rows=rows.select("branch", "product"))
+                       rows=overlap_rows(rows))
 
 
 def maintained_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

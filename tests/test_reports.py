@@ -212,3 +212,15 @@ def test_ingest_completes_after_a_stop_between_its_writes(spark, small_dir):
     for whole, half in (("whole_load", "half_load"), ("whole_bad", "half_bad")):
         columns = spark.table(whole).columns
         assert bag(spark.table(half).select(columns).collect()) == bag(spark.table(whole).collect())
+
+
+def test_stored_overlap_keeps_an_empty_product_name(spark, tmp_path):
+    rows = [("a", "", "Branch1"), ("a", "", "Branch8"), ("a", None, "Branch1"), ("a", None, "Branch8"),
+            ("a", "Amber_Cocoa", "Branch1"), ("a", "Amber_Cocoa", "Branch8")]
+    spark.createDataFrame(rows, "source string, product string, branch string") \
+        .write.parquet(str(tmp_path / "listings.parquet"))
+    expected = [("Branch8", ""), ("Branch8", "Amber_Cocoa")]
+    assert bag(reports.overlap_table(spark, str(tmp_path)).collect()) == expected
+    assert bag(reports.maintained_overlap(spark, str(tmp_path)).collect()) == expected
+    assert bag(reports.overlap_partitions(spark, str(tmp_path)).collect()) == \
+        [("product=",), ("product=Amber_Cocoa",)]
