@@ -4,10 +4,14 @@ A small network predicts every word from the two words on either side of it.
 A document's score is the sum of the log-probabilities of all its words, each
 given its neighbours; text that reads like the corpus scores high for its length.
 
-Words are hashed to a fixed vocabulary, so the network has the same size for any
-corpus.  It is trained on all documents: each shard of text trains a copy of the
-network on masked words of its own, the copies are averaged by the words they
-saw, and the next pass starts from the average with other words masked.
+The vocabulary is counted over all documents and grows with them.  Its words are
+the leaves of a Huffman tree: a word's probability is that of the turns on the
+way to it, so each has one of its own at the cost of a few turns.  The other
+words share one leaf and are told apart by their spelling, letter by letter.
+
+Training masks other words in each pass.  In each pass every core trains a copy
+of the network on its share of the text, and the next pass starts from the
+average of the copies.  A larger corpus gives each copy more to learn from.
 """
 
 from __future__ import annotations
@@ -20,13 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstats.llm.textual import Words, text_blocks
+from shelfstats.llm.storage import stored
+from shelfstats.llm.textual import Words, mixed, text_blocks
 from shelfstats.sources.tables import read_table
 
-VOCABULARY = 256
-OUTSIDE = VOCABULARY
+#: The vocabulary has this many words for each square root of the corpus's words.
+GROWTH = 8
 OFFSETS = (-2, -1, 1, 2)
 HIDDEN = 16
+WIDTH = HIDDEN + 1
 PASSES = 2
 MASK_EVERY = 16
 BATCH = 1024
@@ -34,117 +40,285 @@ RATE = 0.1
 PARTS = 32
 
 
+def huffman_paths(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The way to each leaf, where each way starts, and how the leaves below each node divide.
+
+    A step is twice the node's number, plus one for a turn to the right.
+    """
+    leaves = len(counts)
+    order = np.argsort(counts, kind="stable").tolist()
+    weight = [*counts.tolist(), *[0] * (leaves - 1)]
+    up, step = np.zeros(2 * leaves - 1, dtype=np.int64), np.zeros(2 * leaves - 1, dtype=np.int32)
+    odds = np.zeros(leaves - 1)
+    leaf, inner = 0, leaves
+    for node in range(leaves, 2 * leaves - 1):
+        pair = []
+        for side in (0, 1):
+            if inner >= node or leaf < leaves and weight[order[leaf]] <= weight[inner]:
+                child, leaf = order[leaf], leaf + 1
+            else:
+                child, inner = inner, inner + 1
+            up[child], step[child] = node, 2 * (node - leaves) + side
+            pair.append(weight[child])
+        weight[node] = sum(pair)
+        odds[node - leaves] = np.log(pair[1] / pair[0])
+    at, owner, steps, owners = np.arange(leaves), np.arange(leaves), [], []
+    while len(owner := owner[at < 2 * leaves - 2]):
+        at = at[at < 2 * leaves - 2]
+        steps.append(step[at])
+        owners.append(owner)
+        at = up[at]
+    owners = np.concatenate(owners) if owners else np.zeros(0, dtype=np.int64)
+    steps = np.concatenate(steps) if steps else np.zeros(0, dtype=np.int32)
+    first = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=leaves))])
+    return steps[np.argsort(owners, kind="stable")], first, odds
+
+
+def letter_pairs(words: Words) -> np.ndarray:
+    """For each byte, a number for it and the one before; all spaces count as one."""
+    spaced = np.full(len(words.bytes) + 1, 32, dtype=np.int32)
+    spaced[1:] = np.where((words.bytes >= 9) & (words.bytes <= 13), 32, words.bytes)
+    return spaced[:-1] * 256 + spaced[1:]
+
+
+class Vocabulary:
+    """Words by their hashes in order, the tree above them, and how other words are spelled.
+
+    The number after the last word stands for all other words, the next for
+    places outside a text.
+    """
+
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, others: int):
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        self.other, self.outside = len(hashes), len(hashes) + 1
+        self.paths, self.first, self.odds = huffman_paths(np.append(counts[order], others + 1))
+        self.spell(np.zeros(1 << 16))
+
+    def spell(self, pairs: np.ndarray) -> None:
+        """Learn from how often each letter follows another."""
+        pairs = pairs.reshape(256, 256) + 0.1
+        self.letters = np.log(pairs / pairs.sum(axis=1, keepdims=True)).ravel()
+
+    def numbers(self, words: Words) -> np.ndarray:
+        """Each word's number, with two places outside before, between and after the texts."""
+        hashes = words.hashes()
+        at = np.searchsorted(self.hashes, hashes)
+        known = np.append(self.hashes, np.uint64(0))[at] == hashes
+        known &= at < self.other
+        numbers = np.full(len(words) + 2 * len(words.counts) + 2, self.outside, dtype=np.int32)
+        numbers[np.arange(len(words)) + 2 * words.owner() + 2] = np.where(known, at, self.other)
+        return numbers
+
+    def spelling(self, words: Words) -> np.ndarray:
+        """The log-probability of each word's letters and its end."""
+        sums = np.concatenate([[0.0], np.cumsum(self.letters[letter_pairs(words)])])
+        return sums[words.end + 1] - sums[words.start]
+
+
+def neighbours(numbers: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The numbers around each place."""
+    return numbers[at[:, None] + np.array(OFFSETS)]
+
+
 @dataclass
 class WindowNetwork:
-    """Tables of what each neighbour adds to the hidden layer, and the output layer."""
+    """Rows of weights: one for each number, one for each node of the tree, and those that
+    carry the neighbours into the hidden layer, whose last unit is always one."""
 
-    context: np.ndarray
-    output: np.ndarray
-    bias: np.ndarray
+    vocabulary: Vocabulary
+    weights: np.ndarray
 
     @classmethod
-    def fresh(cls, seed: int = 0) -> WindowNetwork:
+    def fresh(cls, vocabulary: Vocabulary, seed: int = 0) -> WindowNetwork:
+        """A network that knows how frequent words are, but nothing of their neighbours."""
         random = np.random.default_rng(seed)
-        return cls(random.normal(0, 0.3, (len(OFFSETS), VOCABULARY + 1, HIDDEN)).astype(np.float32),
-                   random.normal(0, 0.1, (HIDDEN, VOCABULARY)).astype(np.float32),
-                   np.zeros(VOCABULARY, dtype=np.float32))
-
-    @classmethod
-    def of_vector(cls, vector: np.ndarray) -> WindowNetwork:
-        like = cls.fresh()
-        a, b = like.context.size, like.context.size + like.output.size
-        return cls(vector[:a].reshape(like.context.shape).copy(), vector[a:b].reshape(like.output.shape).copy(),
-                   vector[b:].copy())
-
-    def vector(self) -> np.ndarray:
-        return np.concatenate([self.context.ravel(), self.output.ravel(), self.bias])
-
-    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden layer and log-probabilities of every word, for rows of neighbours."""
-        hidden = np.tanh(sum(self.context[k][around[:, k]] for k in range(len(OFFSETS))))
-        scores = hidden @ self.output + self.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        return hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        numbers, nodes = vocabulary.outside + 1, len(vocabulary.odds)
+        weights = random.normal(0, 0.3, (numbers + nodes + len(OFFSETS) * WIDTH, WIDTH)).astype(np.float32)
+        weights[numbers:numbers + nodes] = 0
+        weights[numbers:numbers + nodes, -1] = vocabulary.odds
+        return cls(vocabulary, weights)
+
+    def forward(self, words: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Neighbours, hidden layer, and for all steps to the words: start, row, turn and its score."""
+        seen = self.weights[around].reshape(len(around), -1)
+        hidden = np.tanh(seen @ self.weights[-len(OFFSETS) * WIDTH:])
+        hidden[:, -1] = 1
+        first = self.vocabulary.first
+        sizes = first[words + 1] - first[words]
+        start = np.cumsum(sizes) - sizes
+        steps = self.vocabulary.paths[np.arange(sizes.sum()) + np.repeat(first[words] - start, sizes)]
+        rows, turn = (steps >> 1) + self.vocabulary.outside + 1, ((steps & 1) * 2 - 1).astype(np.float32)
+        above = np.repeat(hidden, sizes, axis=0)
+        return seen, hidden, above, start, rows, turn, turn * np.einsum("ij,ij->i", self.weights[rows], above)
 
     def log_probabilities(self, words: np.ndarray, around: np.ndarray) -> np.ndarray:
-        """Of each word given its neighbours."""
-        found = [self.forward(around[at:at + 4096])[1][np.arange(len(words[at:at + 4096])), words[at:at + 4096]]
-                 for at in range(0, len(words), 4096)]
-        return np.concatenate(found) if found else np.zeros(0, dtype=np.float32)
-
-    def gradients(self, words: np.ndarray, around: np.ndarray) -> list[np.ndarray]:
-        """Of the mean log-probability, for context, output and bias."""
-        hidden, logs = self.forward(around)
-        wrong = -np.exp(logs)
-        wrong[np.arange(len(words)), words] += 1
-        wrong /= len(words)
-        inner = (wrong @ self.output.T) * (1 - hidden * hidden)
-        seen = np.arange(VOCABULARY + 1)[:, None]
-        context = np.stack([(seen == around[:, k]).astype(np.float32) @ inner for k in range(len(OFFSETS))])
-        return [context, hidden.T @ wrong, wrong.sum(axis=0)]
+        """Of each word's number given its neighbours."""
+        found = np.zeros(len(words))
+        for at in range(0, len(words) if self.vocabulary.other else 0, 4096):
+            *_, start, _, _, score = self.forward(words[at:at + 4096], around[at:at + 4096])
+            found[at:at + 4096] = np.add.reduceat(-np.log1p(np.exp(-np.maximum(score, -80))), start)
+        return found
+
+    def gradients(self, words: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of the summed log-probability: the rows it depends on, their slopes and how often each is used."""
+        seen, hidden, above, start, rows, turn, score = self.forward(words, around)
+        wrong = (turn / (1 + np.exp(np.minimum(score, 80))))[:, None]
+        inner = np.add.reduceat(wrong * self.weights[rows], start) * (1 - hidden * hidden)
+        carry = self.weights[-len(OFFSETS) * WIDTH:]
+        rows = np.concatenate([around.ravel(), rows])
+        slopes = np.concatenate([(inner @ carry.T).reshape(-1, WIDTH), wrong * above])
+        order = np.argsort(rows)
+        rows = rows[order]
+        begin = np.flatnonzero(np.diff(rows, prepend=-1))
+        last = np.arange(len(self.weights) - len(carry), len(self.weights))
+        return (np.concatenate([rows[begin], last]),
+                np.concatenate([np.add.reduceat(slopes[order], begin), seen.T @ inner]),
+                np.concatenate([np.diff(begin, append=len(rows)), np.full(len(last), len(words))]))
+
+
+class Learner:
+    """Trains a copy of a network in small batches with per-weight rates (AdaGrad)."""
+
+    def __init__(self, network: WindowNetwork):
+        self.start = network.weights
+        self.network = WindowNetwork(network.vocabulary, network.weights.copy())
+        self.total = np.ones_like(network.weights)
+        self.used = np.zeros(len(network.weights), dtype=np.float32)
 
     def train(self, words: np.ndarray, around: np.ndarray) -> None:
-        """Climb the likelihood in small batches with per-weight rates (AdaGrad)."""
-        weights = [self.context, self.output, self.bias]
-        seen = [np.full_like(w, 1e-6) for w in weights]
         for at in range(0, len(words), BATCH):
-            steps = self.gradients(words[at:at + BATCH], around[at:at + BATCH])
-            for weight, total, step in zip(weights, seen, steps, strict=True):
-                total += step * step
-                weight += RATE * step / np.sqrt(total)
+            rows, slopes, used = self.network.gradients(words[at:at + BATCH], around[at:at + BATCH])
+            total = self.total[rows] + slopes * slopes
+            self.total[rows] = total
+            self.network.weights[rows] += RATE * slopes / np.sqrt(total)
+            self.used[rows] += used
+
+    def changes(self) -> np.ndarray:
+        """What each row has moved, times its uses, and the uses."""
+        moved = (self.network.weights - self.start) * self.used[:, None]
+        return np.concatenate([moved, self.used[:, None]], axis=1)
+
+
+def count_vocabulary(texts: DataFrame, growth: float = GROWTH) -> Vocabulary:
+    """The most frequent words of all texts, more of them the more text there is."""
+
+    def count(batches):
+        for _, block in text_blocks(batches):
+            found, times = np.unique(Words(block).hashes(), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times, pa.int64())],
+                                             names=["word", "times"])
+
+    counts = stored(texts.mapInArrow(count, "word long, times long").groupBy("word")
+                    .agg(F.sum("times").alias("times")), "word-counts")
+    sizes = sorted(((r.times, r.words) for r in counts.groupBy("times").agg(F.count("*").alias("words")).collect()),
+                   reverse=True)
+    total = sum(times * words for times, words in sizes)
+    room, least, share = int(growth * total ** 0.5), 0, 1.0
+    for times, words in sizes:
+        if words > room:
+            least, share = times, room / words
+            break
+        room -= words
+    # Of the words that are equally frequent at the limit, their hashes choose.
+    kept = counts.where((F.col("times") > least) | (F.col("times") == least)
+                        & (F.pmod("word", F.lit(1 << 30)) < int(share * (1 << 30)))).toArrow()
+    hashes, times = (kept[name].to_numpy() for name in ("word", "times"))
+    return Vocabulary(hashes.view(np.uint64), times, total - int(times.sum()))
+
+
+def numbered_texts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Store each text as numbers, and teach the vocabulary how its other words are spelled."""
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    pair = pa.struct([("pair", pa.int32()), ("times", pa.int64())])
+
+    def number(batches):
+        known, pairs = shared.value, np.zeros(1 << 16, dtype=np.int64)
+        for _, block in text_blocks(batches):
+            words = Words(block)
+            numbers = known.numbers(words)[2:]
+            other = np.flatnonzero(numbers[np.arange(len(words)) + 2 * words.owner()] == known.other)
+            inside = np.zeros(len(words.bytes) + 1, dtype=np.int8)
+            inside[words.start[other]] += 1
+            inside[words.end[other] + 1] -= 1
+            pairs += np.bincount(letter_pairs(words)[np.cumsum(inside[:-1], dtype=np.int8) > 0], minlength=1 << 16)
+            ends = np.concatenate([[0], np.cumsum(words.counts + 2)]).astype(np.int32) * 4
+            yield pa.RecordBatch.from_arrays(
+                [pa.Array.from_buffers(pa.binary(), len(block), [None, pa.py_buffer(ends), pa.py_buffer(numbers)]),
+                 pa.nulls(len(block), pa.list_(pair))], names=["numbers", "pairs"])
+        used = np.flatnonzero(pairs)
+        listed = [{"pair": p, "times": n} for p, n in zip(used.tolist(), pairs[used].tolist(), strict=True)]
+        yield pa.RecordBatch.from_arrays([pa.array([None], pa.binary()), pa.array([listed], pa.list_(pair))],
+                                         names=["numbers", "pairs"])
+
+    rows = stored(texts.mapInArrow(number, "numbers binary, pairs array<struct<pair:int,times:long>>"), "numbered-texts")
+    spelled = np.zeros(1 << 16)
+    for r in rows.select(F.inline("pairs")).groupBy("pair").agg(F.sum("times").alias("times")).collect():
+        spelled[r.pair] = r.times
+    vocabulary.spell(spelled)
+    return rows.select("numbers").where("numbers is not null")
 
 
-def word_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's number, those of its neighbours, and the words in each text."""
-    words = Words(texts)
-    numbers = (words.hashes() % np.uint64(VOCABULARY)).astype(np.int16)
-    at, owner = np.arange(len(numbers)), words.owner()
-    first, last = words.first[owner], words.first[owner + 1]
-    around = np.full((len(numbers), len(OFFSETS)), OUTSIDE, dtype=np.int16)
-    for k, offset in enumerate(OFFSETS):
-        there = (at + offset >= first) & (at + offset < last)
-        around[there, k] = numbers[at[there] + offset]
-    return numbers, around, words.counts
+def masked_in(turn: int, texts: list[np.ndarray], mask_every: int) -> np.ndarray:
+    """Which words of numbered texts to predict in a pass: one of each run, each word in one pass.
+
+    The choice depends on a text alone, so it holds however the texts are dealt out.
+    """
+    sizes = np.array([len(t) for t in texts])
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    salt = np.repeat(np.array([t[0] if len(t) else 0 for t in texts], dtype=np.uint64) << np.uint64(32), sizes)
+    shift = mixed(salt + (place // mask_every).astype(np.uint64)) % np.uint64(mask_every)
+    return (place + shift.astype(np.int64)) % mask_every == turn
 
 
 def train_network(docs: DataFrame, text: str = "text", passes: int = PASSES,
                   mask_every: int = MASK_EVERY) -> WindowNetwork:
-    """Train on all texts; a shard is a block of them of bounded size.
+    """Train on all texts, one word in ``mask_every`` in each pass.
 
-    The copies are averaged as they arrive, so memory doesn't grow with their number.
+    The copies are averaged as they arrive, each row of weights by how often a
+    copy used it, so words that few copies meet learn as fast as others.
     """
-    rows = docs.select(F.col(text).alias("text"))
-    network = WindowNetwork.fresh()
-    for step in range(passes):
-        start = network.vector()
-
-        def learn(batches, start=start, step=step):
-            for _, texts in text_blocks(batches):
-                words, around, _ = word_windows(texts)
-                masked = np.arange(step, len(words), mask_every)
-                if len(masked):
-                    own = WindowNetwork.of_vector(start)
-                    own.train(words[masked], around[masked])
-                    parts = np.array_split(own.vector(), PARTS)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(range(PARTS), pa.int32()), pa.array([len(masked)] * PARTS, pa.int64()),
-                         pa.array([p.tobytes() for p in parts], pa.binary())], names=["part", "words", "weights"])
+    context = docs.sparkSession.sparkContext
+    texts = docs.select(F.col(text).alias("text"))
+    vocabulary = count_vocabulary(texts)
+    network = WindowNetwork.fresh(vocabulary)
+    if not vocabulary.other:
+        return network
+    rows = numbered_texts(texts, vocabulary).coalesce(context.defaultParallelism)
+    for turn in range(passes):
+        shared = context.broadcast(network)
+
+        def learn(batches, shared=shared, turn=turn):
+            own = Learner(shared.value)
+            outside = own.network.vocabulary.outside
+            edge = np.full(2, outside, dtype=np.int32)
+            for _, block in text_blocks(batches, "numbers"):
+                texts = [np.frombuffer(n, dtype=np.int32)[:-2] for n in block]
+                numbers = np.concatenate([edge, np.frombuffer(b"".join(block), dtype=np.int32)])
+                at = np.flatnonzero(numbers != outside)[masked_in(turn, texts, mask_every)]
+                own.train(numbers[at], neighbours(numbers, at))
+            if own.used.any():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(PARTS), pa.int32()),
+                     pa.array([p.tobytes() for p in np.array_split(own.changes(), PARTS)], pa.binary())],
+                    names=["part", "changes"])
 
         def average(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total, words = 0.0, 0
+            total = 0.0
             for batch in batches:
-                for count, weights in zip(batch["words"].to_pylist(), batch["weights"], strict=True):
-                    total = total + np.frombuffer(weights.as_buffer(), dtype=np.float32) * float(count)
-                    words += count
+                for changes in batch["changes"]:
+                    total = total + np.frombuffer(changes.as_buffer(), dtype=np.float32).reshape(-1, WIDTH + 1)
+            mean = total[:, :-1] / np.maximum(total[:, -1:], 1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([key[0].as_py()], pa.int32()),
-                 pa.array([(total / words).astype(np.float32).tobytes()], pa.binary())], names=["part", "weights"])
+                [pa.array([key[0].as_py()], pa.int32()), pa.array([mean.astype(np.float32).tobytes()], pa.binary())],
+                names=["part", "changes"])
 
-        found = (rows.mapInArrow(learn, "part int, words long, weights binary").groupBy("part")
-                 .applyInArrow(average, "part int, weights binary").collect())
+        found = (rows.mapInArrow(learn, "part int, changes binary").groupBy("part")
+                 .applyInArrow(average, "part int, changes binary").collect())
         if found:
-            network = WindowNetwork.of_vector(
-                np.concatenate([np.frombuffer(r.weights, dtype=np.float32) for r in sorted(found)]))
+            moved = np.concatenate([np.frombuffer(r.changes, dtype=np.float32) for r in sorted(found)])
+            network = WindowNetwork(vocabulary, network.weights + moved.reshape(-1, WIDTH))
+        shared.destroy()
     return network
 
 
@@ -157,12 +331,17 @@ def score_documents(docs: DataFrame, network: WindowNetwork, doc_id: str = "doc_
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def score(batches):
+        known = shared.value.vocabulary
         for rows, texts in text_blocks(batches):
-            words, around, counts = word_windows(texts)
-            sums = np.concatenate([[0.0], np.cumsum(shared.value.log_probabilities(words, around), dtype=np.float64)])
-            ends = np.cumsum(counts)
+            words = Words(texts)
+            numbers = known.numbers(words)
+            at = np.flatnonzero(numbers != known.outside)
+            logs = shared.value.log_probabilities(numbers[at], neighbours(numbers, at))
+            logs += np.where(numbers[at] == known.other, known.spelling(words), 0)
+            sums = np.concatenate([[0.0], np.cumsum(logs)])
+            ends = np.cumsum(words.counts)
             yield pa.RecordBatch.from_arrays(
-                [rows["id"], pa.array(counts, pa.int64()), pa.array(sums[ends] - sums[ends - counts])],
+                [rows["id"], pa.array(words.counts, pa.int64()), pa.array(sums[ends] - sums[ends - words.counts])],
                 names=["id", "n_words", "log_likelihood"])
 
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
