@@ -9,7 +9,8 @@ the leaves of a Huffman tree: a word's probability is that of the turns on the
 way to it, so each has one of its own at the cost of a few turns.  The other
 words share one leaf and are told apart by their spelling, letter by letter.
 
-Training masks other words in each pass.  In each pass every core trains a copy
+Training takes one pass for each place in a run of words, so that every
+word of every document is predicted once.  In each pass every core trains a copy
 of the network on its share of the text, and the next pass starts from the
 average of the copies.  A larger corpus gives each copy more to learn from.
 """
@@ -33,7 +34,6 @@ GROWTH = 8
 OFFSETS = (-2, -1, 1, 2)
 HIDDEN = 16
 WIDTH = HIDDEN + 1
-PASSES = 2
 MASK_EVERY = 16
 BATCH = 1024
 RATE = 0.1
@@ -271,9 +271,8 @@ def masked_in(turn: int, texts: list[np.ndarray], mask_every: int) -> np.ndarray
     return (place + shift.astype(np.int64)) % mask_every == turn
 
 
-def train_network(docs: DataFrame, text: str = "text", passes: int = PASSES,
-                  mask_every: int = MASK_EVERY) -> WindowNetwork:
-    """Train on all texts, one word in ``mask_every`` in each pass.
+def train_network(docs: DataFrame, text: str = "text", mask_every: int = MASK_EVERY) -> WindowNetwork:
+    """Train on every word of all texts, one in ``mask_every`` in each pass.
 
     The copies are averaged as they arrive, each row of weights by how often a
     copy used it, so words that few copies meet learn as fast as others.
@@ -285,7 +284,7 @@ def train_network(docs: DataFrame, text: str = "text", passes: int = PASSES,
     if not vocabulary.other:
         return network
     rows = numbered_texts(texts, vocabulary).coalesce(context.defaultParallelism)
-    for turn in range(passes):
+    for turn in range(mask_every):
         shared = context.broadcast(network)
 
         def learn(batches, shared=shared, turn=turn):

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shelfstats.llm import likelihood
-from shelfstats.llm.likelihood import OFFSETS, Vocabulary, WindowNetwork
+from shelfstats.llm.likelihood import OFFSETS, Vocabulary, WindowNetwork, masked_in
 from shelfstats.llm.textual import Words
 from shelfstats.sources.tables import read_table
 
@@ -65,6 +65,14 @@ def test_scores_word_by_word(spark):
         assert len(split) >= 100 or abs(got[i][1] - total) < 1e-3
 
 
+def test_every_word_is_predicted_once():
+    texts = [np.arange(n, dtype=np.int32) for n in (0, 1, 5, 16, 100, 1001)]
+    turns = np.stack([masked_in(turn, texts, 16) for turn in range(16)])
+    assert (turns.sum(axis=0) == 1).all()
+    apart = np.concatenate([masked_in(3, [t], 16) for t in texts])
+    assert (apart == turns[3]).all()
+
+
 def test_vocabulary_grows_and_tells_words_apart(spark):
     rng = random.Random(2)
     sizes = []
@@ -88,7 +96,7 @@ def test_learns_word_order(spark, large_dir):
     rng = random.Random(1)
     rows = [(i, cycle * 30) for i in range(300)]
     table = spark.createDataFrame(rows, "doc_id int, text string")
-    network = likelihood.train_network(table, mask_every=4)
+    network = likelihood.train_network(table)
     mixed = cycle.split()
     rng.shuffle(mixed)
     told = spark.createDataFrame([(1, cycle), (2, " ".join(mixed))], "doc_id int, text string")
