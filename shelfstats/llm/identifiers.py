@@ -123,8 +123,8 @@ def _digit(part: re.Match) -> str:
 
 
 def _has_spelled_number(lowered: str) -> bool:
-    """Whether three words in a row are digits; far quicker than the pattern itself."""
-    words = lowered.replace("-", " ").replace(",", " ").split()
+    """Whether three words in a row, not counting "dot", are digits; far quicker than the pattern itself."""
+    words = lowered.replace("-", " ").replace(",", " ").replace(" dot ", " ").split()
     return not _VALUE.keys().isdisjoint(words) \
         and b"\1\1\1" in bytes(map(_VALUE.__contains__, words))
 

@@ -46,11 +46,20 @@ def test_equals_direct_patterns():
     ("call plus one five five five zero one zero nine nine nine nine now", "phone",
      "plus one five five five zero one zero nine nine nine nine"),
     ("host １９２.168.0.1!", "ip", "１９２.168.0.1"),
+    ("ask eight dot eight dot eight dot eight first", "ip", "eight dot eight dot eight dot eight"),
+    ("host one zero dot zero dot zero dot one is up", "ip", "one zero dot zero dot zero dot one"),
 ])
 def test_disguises(text, kind, part):
     assert [(KINDS[s.kind], text[s.start:s.end]) for s in disguised_identifiers(text)] == [(kind, part)]
 
 
+def test_phone_spelled_in_pairs():
+    spelled = "plus three three dot one two dot three four dot five six dot seven eight"
+    kinds = [s.kind for s in disguised_identifiers(spelled)]
+    assert kinds == [s.kind for s in plain_identifiers("+33.12.34.56.78")]
+    assert KINDS.index("phone") in kinds
+
+
 @pytest.mark.parametrize("text", ["", "we met at noon. Then two of us left", "look at the dot on it",
                                   "jo@example.com", "ein zwei drei", "привет, как дела"])
 def test_nothing_disguised(text):
