@@ -32,13 +32,17 @@ def exists(spark: SparkSession, table: str) -> bool:
 
 
 def write_partitioned(df: DataFrame, table: str, by: Sequence[str], path: str | None = None,
-                      mode: str = "errorifexists") -> DataFrame:
+                      mode: str = "errorifexists", replaceable: bool = False) -> DataFrame:
     """Save ``df`` as a table partitioned by ``by`` and return it read back.
 
     Partition columns move to the end of the stored schema; the returned
-    frame restores the input's column order.
+    frame restores the input's column order.  Overwriting a ``replaceable``
+    table replaces only the partitions that are written; see
+    :func:`replace_partitions`.
     """
     writer = df.hint("rebalance", *by).write.mode(mode).format("parquet").partitionBy(*by)
+    if replaceable:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     if path is not None:
         writer = writer.option("path", path)
     writer.saveAsTable(quote_ident(table))
@@ -94,6 +98,13 @@ def append_rows(df: DataFrame, table: str) -> None:
     (rows.hint("rebalance", *by) if by else rows).write.insertInto(quote_ident(table))
 
 
+def replace_partitions(df: DataFrame, table: str) -> None:
+    """Replace the partitions of a ``replaceable`` table that ``df`` has rows of; others stay untouched."""
+    spark = df.sparkSession
+    rows = df.select(*stored(spark, table).columns).hint("rebalance", *partition_columns(spark, table))
+    rows.write.insertInto(quote_ident(table), overwrite=True)
+
+
 def list_tables(spark: SparkSession, database: str) -> DataFrame:
     """``namespace, tableName, isTemporary`` of a database's tables.
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from shelfstats import schemas
 from shelfstats.functions.lines import NULL_MARK
-from shelfstats.operators import demand
+from shelfstats.operators import demand, timeline
 from shelfstats.plans import catalog
 from shelfstats.sources import landing, members, tables
 from shelfstats.workspace import fresh_dir, fresh_name
@@ -168,6 +168,36 @@ def apply_deliveries(spark: SparkSession, tables_dir: str, listings: str | None
     return demand.delivery_effect(*held)
 
 
+def update_menu_history(spark: SparkSession, lines: DataFrame, history: str) -> DataFrame:
+    """Bring the stored table ``history`` up to date with delivered listing files.
+
+    Files are loaded once each into ``<history>_listings``.  Sources with files
+    that the history doesn't know yet are worked out anew and replaced, so a
+    late menu also corrects the days after it; other sources are not read.
+    ``<history>_files`` names the known files and is written last: after a stop,
+    the next run repeats what was not finished.
+    """
+    listings, known = f"{history}_listings", f"{history}_files"
+    menu = load_delivered_files(spark, lines, "menu", listings, f"{history}_quarantine",
+                                fresh_dir(spark, listings), fresh_dir(spark, history))
+    new = _without_files_of(spark, menu, known).select("source", "file").distinct().persist()
+    try:
+        runs = timeline.listing_runs(menu.join(new.select("source").distinct(), "source", "left_semi"))
+        if _table_exists(spark, history):
+            catalog.replace_partitions(runs, history)
+        else:
+            catalog.write_partitioned(runs, history, ["source"], fresh_dir(spark, history), replaceable=True)
+        _append(new.select("file"), known, fresh_dir(spark, known), [])
+    finally:
+        new.unpersist()
+    return catalog.stored(spark, history).select("source", "branch", "product", "valid_from", "valid_to")
+
+
+def menu_history(spark: SparkSession, tables_dir: str, history: str | None = None) -> DataFrame:
+    """Store from when until when each source offered a branch each product; returns the table."""
+    return update_menu_history(spark, tables.landing_lines(spark, tables_dir), history or fresh_name("menu_history"))
+
+
 def reload_source_partition(spark: SparkSession, tables_dir: str, source: str = RELOADED_SOURCE,
                             table: str | None = None) -> DataFrame:
     """Replace one source's stored sales with a fresh load of its files.

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfstats.operators import (assortment, audit, deliveries, demand, menus, mix, picks, significance,
-                                  words)
+                                  timeline, words)
 from shelfstats.sources import landing, members, tables
 
 OVERLAP_LEFT = "Branch1"
@@ -104,6 +104,13 @@ def daily_consumers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.daily_consumers(tables.landing_lines(spark, tables_dir))
 
 
+def demand_by_menu_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consumers per branch and day, by the menu that was in force."""
+    lines = tables.landing_lines(spark, tables_dir)
+    return timeline.demand_by_menu_in_force(landing.ingest_listing_files(lines)[0],
+                                            landing.ingest_sales_files(lines)[0])
+
+
 def best_seller_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether brews and flavors sell differently by more than chance; runs at once."""
     return significance.best_seller_significance(_sales(spark, tables_dir))

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import bag, duck
-from shelfstats.operators import assortment, audit, deliveries, demand, menus, mix, picks, words
+from shelfstats.operators import assortment, audit, deliveries, demand, menus, mix, picks, timeline, words
 from shelfstats.plans import ingest, jobs, reports
 from shelfstats.sources import landing, members
 
@@ -70,6 +70,8 @@ CASES = [
     (jobs.products_listed_together, menus.PRODUCTS_LISTED_TOGETHER_SQL),
     (ingest.apply_deliveries, ingest.APPLY_DELIVERIES_SQL),
     (ingest.database_setup, ingest.DATABASE_SETUP_SQL),
+    (jobs.demand_by_menu_in_force, timeline.DEMAND_BY_MENU_IN_FORCE_SQL),
+    (ingest.menu_history, timeline.MENU_HISTORY_SQL),
     (reports.export_menu_csv, reports.EXPORT_MENU_CSV_SQL),
 ]
 
