@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 #: Quotes are doubled and outer spaces kept, as spreadsheets expect.
 CSV_FORMAT = {"header": "true", "escape": '"', "lineSep": "\n",
@@ -49,6 +50,19 @@ def read_json_lines(spark: SparkSession, path: str,
     return reader.json(path)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """Rows of Parquet files under ``path``, or None if nothing was written there yet.
+
+    Only a missing folder counts as that; any other failure is raised.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists",
               partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as CSV files with a header line into a new folder.

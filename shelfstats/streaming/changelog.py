@@ -22,7 +22,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
+
+from shelfstats.sources.files import read_if_written
 
 
 def _snapshots(path: str) -> str:
@@ -63,9 +64,8 @@ def start(updates: DataFrame, path: str, checkpoint: str, available_now: bool =
 
 
 def _latest_snapshot(spark: SparkSession, path: str, up_to: int | None) -> int | None:
-    try:
-        ids = spark.read.parquet(_snapshots(path)).select("batch_id")
-    except AnalysisException:
+    ids = read_if_written(spark, _snapshots(path), "batch_id bigint")
+    if ids is None:
         return None
     if up_to is not None:
         ids = ids.where(F.col("batch_id") <= up_to)

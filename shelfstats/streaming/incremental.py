@@ -22,19 +22,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from shelfstats import schemas
+from shelfstats.sources.files import read_if_written
 from shelfstats.sources.landing import judged_lines, listing_rows, quarantined, sales_rows
 
 
 def _accepted_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    try:
-        log = spark.read.schema("file string, arrived_at timestamp, batch_id bigint") \
-            .parquet(f"{folder}/deliveries")
-    except AnalysisException:
-        return None
-    return log.where(F.col("batch_id") < batch_id).select("file", "arrived_at")
+    log = read_if_written(spark, f"{folder}/deliveries", "file string, arrived_at timestamp, batch_id bigint")
+    return None if log is None else log.where(F.col("batch_id") < batch_id).select("file", "arrived_at")
 
 
 def load_batch(lines: DataFrame, batch_id: int, folder: str) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfstats import schemas
-from shelfstats.streaming import changelog, incremental, totals
+from shelfstats.streaming import changelog, incremental, ledger, totals
 
 SNAPSHOT_EVERY = 50
 
@@ -95,3 +95,15 @@ def run_incremental_load(spark: SparkSession, inbox: str, out: str, checkpoint:
 def current_loaded_rows(spark: SparkSession, out: str) -> DataFrame:
     """Every row loaded so far by :func:`run_incremental_load`."""
     return incremental.loaded_rows(spark, out)
+
+
+def run_branch_consumers(spark: SparkSession, listings: str, sales: str, out: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Keep every branch's consumers current from two inboxes, in any order of arrival."""
+    return ledger.start(read_inbox(spark, listings, "listings"), read_inbox(spark, sales, "consumption"),
+                        out, checkpoint, available_now)
+
+
+def current_branch_consumers(spark: SparkSession, out: str) -> DataFrame:
+    """``branch, consumers`` as of the last processed batch."""
+    return ledger.branch_consumers(spark, out)

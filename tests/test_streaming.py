@@ -119,3 +119,33 @@ def test_snapshots_keep_the_same_state(spark, small_dir):
     mid = changelog.current_state(spark, f"{root}/log", ["product"], ["consumers"], up_to=1)
     first_two = spark.read.parquet(f"{root}/log").where("batch_id <= 1")
     assert mid.count() == first_two.select("product").distinct().count()
+
+
+def test_branch_consumers_from_two_streams(spark, odd_dir):
+    """Any order of batches gives the totals of the whole tables, also after a restart and a replay."""
+    from pyspark.sql import functions as F
+
+    from shelfstats.operators import demand
+    from shelfstats.streaming import ledger
+    menu, sales = tables.listings(spark, odd_dir), tables.consumption(spark, odd_dir)
+    root = fresh_dir(spark, "two-streams")
+    early, common = F.col("source") <= "b", F.coalesce(F.col("product") < "M", F.lit(False))
+    steps = [(sales.where(common), "sales"), (menu.where(early), "menu"), (sales.where(~common), "sales"),
+             (menu.where(~early), "menu")]
+    for i, (part, name) in enumerate(steps):
+        for other in ("sales", "menu"):
+            (part if other == name else (sales if other == "sales" else menu).limit(0)) \
+                .coalesce(1).write.mode("append").parquet(f"{root}/{other}")
+        streams = [spark.readStream.schema(s).option("maxFilesPerTrigger", 1).parquet(f"{root}/{n}")
+                   for s, n in ((schemas.LISTINGS, "menu"), (schemas.CONSUMPTION, "sales"))]
+        ledger.start(*streams, f"{root}/out", f"{root}/cp", balance_every=2).awaitTermination()
+        if i == 1:
+            seen = demand.branch_consumers(demand.branch_demand(menu.where(early), sales.where(common)))
+            assert bag(ledger.branch_consumers(spark, f"{root}/out").collect()) == bag(seen.collect())
+    want = bag(demand.branch_consumers(demand.branch_demand(menu, sales)).collect())
+    assert bag(ledger.branch_consumers(spark, f"{root}/out").collect()) == want
+    last = menu.where(~early).select("source", "product", "branch", F.lit(None).cast("int").alias("consumer"),
+                                     F.lit(False).alias("is_sale"))
+    for _ in range(2):
+        ledger.add_batch(last, 3, f"{root}/out", 2)
+    assert bag(ledger.branch_consumers(spark, f"{root}/out").collect()) == want
