@@ -59,6 +59,17 @@ def write_table(df: DataFrame, table: str, path: str | None = None,
     return stored(df.sparkSession, table)
 
 
+def write_bucketed(df: DataFrame, table: str, by: Sequence[str], n_buckets: int, path: str) -> DataFrame:
+    """Save ``df`` as a table of ``n_buckets`` buckets, dealt by a hash of the columns ``by``.
+
+    Tables with equal buckets join on these columns without a shuffle.  Rows are
+    brought together first, so each bucket is one file.
+    """
+    (df.repartition(n_buckets, *by).write.format("parquet").option("path", path)
+     .bucketBy(n_buckets, *by).sortBy(*by).saveAsTable(quote_ident(table)))
+    return stored(df.sparkSession, table)
+
+
 def create_database(spark: SparkSession, name: str, path: str | None = None) -> None:
     """Create a namespace if it does not exist, optionally at ``path``."""
     location = f" LOCATION {sql_literal(path)}" if path else ""

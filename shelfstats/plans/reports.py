@@ -16,13 +16,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstats.operators import assortment, mix, picks
+from shelfstats.operators import assortment, mix, picks, rolling
 from shelfstats.operators.demand import KEYS, branch_demand, source_totals
 from shelfstats.plans import catalog, jobs
-from shelfstats.sources import tables
+from shelfstats.sources import landing, tables
 from shelfstats.sources.files import read_csv, write_csv
 from shelfstats.workspace import fresh_dir, fresh_name
 
+#: Buckets of the stored demand tables, and over how many of them one product's listings spread.
+DEMAND_BUCKETS = 64
+SPREAD = 8
 PROPERTIES = {"Comment": "this is a comment", "note": "This is a note"}
 
 
@@ -43,6 +46,48 @@ def branch_metrics_report(spark: SparkSession, tables_dir: str, table: str | Non
     return catalog.write_table(report, table, path)
 
 
+def store_demand_tables(spark: SparkSession, tables_dir: str, listings: str, totals: str,
+                        n_buckets: int = DEMAND_BUCKETS, spread: int = SPREAD) -> None:
+    """Store listings and source totals so that demand reports join them without a shuffle.
+
+    Both are bucketed by source, product and ``part``.  A listing's part comes
+    from its branch and every total is stored once for each part, so a product
+    that very many branches list fills several buckets and not one.
+    """
+    part = F.pmod(F.hash("branch"), F.lit(spread))
+    by = [*KEYS, "part"]
+    catalog.write_bucketed(tables.listings(spark, tables_dir).withColumn("part", part), listings, by, n_buckets,
+                           fresh_dir(spark, listings))
+    every = F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
+    catalog.write_bucketed(source_totals(tables.consumption(spark, tables_dir)).withColumn("part", every), totals, by,
+                           n_buckets, fresh_dir(spark, totals))
+
+
+def demand_from_buckets(spark: SparkSession, listings: str, totals: str) -> DataFrame:
+    """``branch, product, consumers`` from the tables of :func:`store_demand_tables`.
+
+    The hint keeps Spark from sending the totals to every task, which it would
+    do with a small table; in place, both sides only need sorting.
+    """
+    return (catalog.stored(spark, listings).hint("merge")
+            .join(catalog.stored(spark, totals), [*KEYS, "part"])
+            .select("branch", "product", "consumers"))
+
+
+def stored_branch_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store bucketed listings and totals, and credit each listing with its total from them."""
+    listings, totals = fresh_name("bucketed_listings"), fresh_name("bucketed_totals")
+    store_demand_tables(spark, tables_dir, listings, totals)
+    return demand_from_buckets(spark, listings, totals)
+
+
+def rolling_sales_profile(spark: SparkSession, tables_dir: str, summaries: str | None = None) -> DataFrame:
+    """Store a summary of each source and day, and work out the last 28 days' figures for every day from it."""
+    sales, _ = landing.ingest_sales_files(tables.landing_lines(spark, tables_dir))
+    name = summaries or fresh_name("daily_summaries")
+    return rolling.rolling_profile(catalog.write_table(rolling.daily_summaries(sales), name, fresh_dir(spark, name)))
+
+
 @dataclass
 class ProductMix:
     """Outputs of :func:`product_mix_report`."""

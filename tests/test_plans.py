@@ -49,6 +49,11 @@ def test_sales_are_aggregated_before_the_join(spark, small_dir):
     assert "partial_sum" in text
 
 
+def test_bucketed_tables_join_without_exchange(spark, small_dir):
+    text = formatted(reports.stored_branch_demand(spark, small_dir))
+    assert "SortMergeJoin" in text and "Exchange" not in text
+
+
 def test_top_k_without_full_sort(spark, small_dir):
     assert "TakeOrderedAndProject" in formatted(jobs.top_products(spark, small_dir))
 
