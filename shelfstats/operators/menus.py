@@ -1,12 +1,18 @@
-"""Menus: what a branch could add, and which beverages are listed together."""
+"""Menus: what a branch could add, which beverages are listed together, and which menus are alike."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstats.operators.demand import plausible_sales, source_totals
 
+LEAST_SIMILARITY = 0.4
+#: Two menus with a similarity of 0.4 agree in one of these bands with a chance of 0.95.
+BANDS, BAND_ROWS = 120, 4
+GROUP_SHARE = 0.25
+
 
 def menu_suggestions(menu: DataFrame, sales: DataFrame, k: int = 10) -> DataFrame:
     """``branch, rank, product, consumers``: the ``k`` best sellers of a branch's
@@ -59,6 +65,68 @@ def products_listed_together(menu: DataFrame) -> DataFrame:
                     (F.col("n_branches") * n_menus.scalar() / (F.col("n_a") * F.col("n_b"))).alias("lift")))
 
 
+def menu_bands(products: Column, bands: int = BANDS, rows: int = BAND_ROWS) -> Column:
+    """One hash per band of a menu's MinHash signature.
+
+    For each of many hash functions, two menus have the same smallest product
+    with a chance equal to their similarity; a band combines ``rows`` of these.
+    """
+    ids = F.transform(products, lambda product: F.xxhash64(product))
+
+    def smallest(seed: Column) -> Column:
+        return F.array_min(F.transform(ids, lambda i: F.xxhash64(i, seed)))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
+                       lambda band: F.xxhash64(band, *(smallest(band * rows + row) for row in range(rows))))
+
+
+def similar_branches(menu: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
+    """``branch_a, branch_b, n_common, similarity`` of branches with similar menus.
+
+    Similarity is the number of products that both list, divided by the number
+    that either lists.  Only menus that agree in a band are compared, then
+    exactly; about one in twenty pairs at the limit is missed, and fewer above
+    it.  Equal menus are compared as one, so none of their pairs is missed.
+    """
+    branches = (menu.select("branch", "product").dropna().groupBy("branch")
+                .agg(F.array_sort(F.collect_set("product")).alias("products"))
+                .withColumn("menu", F.sha2(F.to_json("products"), 256)))
+    menus = branches.groupBy("menu").agg(F.first("products").alias("products"))
+    banded = menus.select("menu", F.explode(menu_bands(F.col("products"))).alias("band"))
+    close = (banded.withColumnRenamed("menu", "menu_a").join(banded.withColumnRenamed("menu", "menu_b"), "band")
+             .where(F.col("menu_a") < F.col("menu_b")).select("menu_a", "menu_b").distinct())
+    both, size_a, size_b = F.size(F.array_intersect("products_a", "products_b")), F.size("products_a"), \
+        F.size("products_b")
+    compared = (close.join(menus.toDF("menu_a", "products_a"), "menu_a")
+                .join(menus.toDF("menu_b", "products_b"), "menu_b")
+                .select("menu_a", "menu_b", both.cast("bigint").alias("n_common"),
+                        (both / (size_a + size_b - both)).alias("similarity"))
+                .where(F.col("similarity") >= least))
+    same = menus.select(F.col("menu").alias("menu_a"), F.col("menu").alias("menu_b"),
+                        F.size("products").cast("bigint").alias("n_common"), F.lit(1.0).alias("similarity"))
+    one, other = F.col("one"), F.col("other")
+    return (compared.union(same)
+            .join(branches.select(F.col("menu").alias("menu_a"), F.col("branch").alias("one")), "menu_a")
+            .join(branches.select(F.col("menu").alias("menu_b"), F.col("branch").alias("other")), "menu_b")
+            .where((F.col("menu_a") != F.col("menu_b")) | (one < other))
+            .select(F.least(one, other).alias("branch_a"), F.greatest(one, other).alias("branch_b"),
+                    "n_common", "similarity"))
+
+
+def product_groups(menu: DataFrame, min_share: float = GROUP_SHARE, least: int = 3) -> DataFrame:
+    """``products, n_branches``: groups of products that many branches all list.
+
+    Every group of at least ``least`` products on at least ``min_share`` of the
+    menus has a row, also within a larger one.  The groups are the frequent
+    itemsets of the menus; Spark grows them from shared prefixes, split by
+    product over all tasks.  Runs at once.
+    """
+    menus = menu.select("branch", "product").dropna().groupBy("branch").agg(F.collect_set("product").alias("products"))
+    found = FPGrowth(itemsCol="products", minSupport=min_share).fit(menus).freqItemsets
+    return (found.where(F.size("items") >= least)
+            .select(F.array_sort("items").alias("products"), F.col("freq").alias("n_branches")))
+
+
 # Expected-result SQL (DuckDB) over ``listings`` and ``consumption``.
 MENU_SUGGESTIONS_SQL = """
 WITH s AS (SELECT DISTINCT branch, source FROM listings WHERE branch IS NOT NULL),

@@ -122,6 +122,23 @@ def brew_flavor_matrix(attributes: DataFrame, flavors: Sequence[str | None] | No
     return matrix.toDF("brew", *flavor_columns(flavors))
 
 
+def sales_subtotals(sales: DataFrame) -> DataFrame:
+    """``source, brew, flavor, all_sources, all_brews, all_flavors, n_sales, consumers``.
+
+    Every combination of the three and every subtotal, down to the grand total.
+    A column that is summed over is NULL and has its ``all_`` flag set; without
+    the flag, NULL is a missing brew or flavor.  The sales are read once and
+    summed per source and product before they are counted toward all subtotals.
+    """
+    totals = sales.groupBy("source", "product").agg(F.count(F.lit(1)).alias("n"), F.sum("consumer").alias("sum"))
+    flags = {"all_sources": "source", "all_brews": "brew", "all_flavors": "flavor"}
+    return (totals.select("source", brew("product").alias("brew"), flavor("product").alias("flavor"),
+                          "n", "sum")
+            .cube("source", "brew", "flavor")
+            .agg(*((F.grouping(c) == 1).alias(flag) for flag, c in flags.items()),
+                 F.sum("n").alias("n_sales"), F.sum("sum").alias("consumers")))
+
+
 def top_products(sales: DataFrame, k: int = 10) -> DataFrame:
     """``rank, product, consumers``: the ``k`` best sellers by true totals.
 
@@ -240,3 +257,12 @@ SELECT product, CAST(COUNT(*) AS BIGINT) AS n_rows,
        CAST(SUM(consumer) AS BIGINT) AS consumers
 FROM consumption GROUP BY product
 """
+
+SALES_SUBTOTALS_SQL = """
+WITH s AS (SELECT source, split_part(product, '_', 1) AS brew,
+                  CASE WHEN contains(product, '_') THEN split_part(product, '_', 2) END AS flavor, consumer
+           FROM consumption)
+SELECT source, brew, flavor, GROUPING(source) = 1 AS all_sources, GROUPING(brew) = 1 AS all_brews,
+       GROUPING(flavor) = 1 AS all_flavors, COUNT(*) AS n_sales, CAST(SUM(consumer) AS BIGINT) AS consumers
+FROM s GROUP BY CUBE (source, brew, flavor)
+"""

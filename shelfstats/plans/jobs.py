@@ -16,8 +16,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfstats.operators import (assortment, audit, deliveries, demand, menus, mix, picks, significance,
-                                  timeline, words)
+from shelfstats.operators import (assortment, audit, deliveries, demand, menus, mix, picks, resampling,
+                                  significance, spelling, timeline, words)
 from shelfstats.sources import landing, members, tables
 
 OVERLAP_LEFT = "Branch1"
@@ -111,6 +111,31 @@ def demand_by_menu_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
                                             landing.ingest_sales_files(lines)[0])
 
 
+def similar_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Branches with similar menus, found without comparing all."""
+    return menus.similar_branches(_menu(spark, tables_dir))
+
+
+def product_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of three or more products that a quarter of all branches list; runs at once."""
+    return menus.product_groups(_menu(spark, tables_dir))
+
+
+def similar_product_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names that one or two edits turn into each other."""
+    return spelling.similar_names(_menu(spark, tables_dir), _sales(spark, tables_dir))
+
+
+def sales_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consumers by source, brew and flavor, with every subtotal."""
+    return mix.sales_subtotals(_sales(spark, tables_dir))
+
+
+def ranking_certainty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The range of ranks that each brew and flavor could as well have had by chance."""
+    return resampling.ranking_certainty(_sales(spark, tables_dir))
+
+
 def best_seller_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether brews and flavors sell differently by more than chance; runs at once."""
     return significance.best_seller_significance(_sales(spark, tables_dir))

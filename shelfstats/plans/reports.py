@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstats.operators import assortment, mix, picks, rolling
+from shelfstats.operators import assortment, mix, picks, rolling, zorder
 from shelfstats.operators.demand import KEYS, branch_demand, source_totals
 from shelfstats.plans import catalog, jobs
 from shelfstats.sources import landing, tables
@@ -26,6 +26,8 @@ from shelfstats.workspace import fresh_dir, fresh_name
 #: Buckets of the stored demand tables, and over how many of them one product's listings spread.
 DEMAND_BUCKETS = 64
 SPREAD = 8
+LOOKED_UP_PRODUCT = "Golden_Honey"
+LOOKED_UP_COUNTS = (1000, 2000)
 PROPERTIES = {"Comment": "this is a comment", "note": "This is a note"}
 
 
@@ -88,6 +90,16 @@ def rolling_sales_profile(spark: SparkSession, tables_dir: str, summaries: str |
     return rolling.rolling_profile(catalog.write_table(rolling.daily_summaries(sales), name, fresh_dir(spark, name)))
 
 
+def sales_lookup_table(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Store all sales in lookup order, and the range of every block; then look up a product and a range of counts."""
+    table = table or fresh_name("sales_lookup")
+    held = catalog.write_table(zorder.in_lookup_order(tables.consumption(spark, tables_dir)), table,
+                               fresh_dir(spark, table))
+    blocks = catalog.write_table(zorder.block_ranges(held), f"{table}_blocks", fresh_dir(spark, table))
+    return (zorder.lookup(held, blocks, "product", "product", LOOKED_UP_PRODUCT, LOOKED_UP_PRODUCT)
+            .union(zorder.lookup(held, blocks, "consumer", "consumer", *LOOKED_UP_COUNTS)))
+
+
 @dataclass
 class ProductMix:
     """Outputs of :func:`product_mix_report`."""

@@ -72,6 +72,7 @@ CASES = [
     (ingest.database_setup, ingest.DATABASE_SETUP_SQL),
     (jobs.demand_by_menu_in_force, timeline.DEMAND_BY_MENU_IN_FORCE_SQL),
     (ingest.menu_history, timeline.MENU_HISTORY_SQL),
+    (jobs.sales_subtotals, mix.SALES_SUBTOTALS_SQL),
     (reports.stored_branch_demand, demand.BRANCH_DEMAND_SQL),
     (reports.export_menu_csv, reports.EXPORT_MENU_CSV_SQL),
 ]

@@ -30,7 +30,7 @@ def test_no_cartesian_product_and_no_row_udf(spark, small_dir, name):
     text = formatted(getattr(jobs, name)(spark, small_dir))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "BatchEvalPython" not in text
-    if name != "case_variant_products":
+    if name not in ("case_variant_products", "similar_product_names"):
         assert "ArrowEvalPython" not in text
 
 
