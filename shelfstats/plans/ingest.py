@@ -280,10 +280,11 @@ def member_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     One aggregation widens the types over all valid lines: integers with
     decimals give doubles, and other mixtures, or values only ever NULL, give
     strings.  Field names are case-sensitive.  Only the resulting schema,
-    which is metadata, is walked on the driver.
+    which is metadata, is walked on the driver.  A line that repeats a key adds
+    nothing, unless the session sets ``spark.sql.variant.allowDuplicateKeys``.
     """
     parsed = members.parsed_members(tables.member_docs(spark, tables_dir)).where("is_object")
-    found = parsed.agg(F.schema_of_variant_agg("v")).first()[0]
+    found = parsed.agg(F.schema_of_variant_agg(F.try_parse_json("doc"))).first()[0]
     rows = []
     if found and found.startswith("OBJECT<"):
         rows = schema_paths(T.DataType.fromDDL(found.replace("OBJECT<", "STRUCT<")))

@@ -14,7 +14,8 @@ are designed around, for a caller building a session for a cluster:
   sort-based aggregation; a task then holds at most that many sketches;
 * streaming state lives in RocksDB, off the JVM heap, so keyed state can
   grow beyond executor memory;
-* timestamps are handled in UTC.
+* timestamps are handled in UTC;
+* JSON objects may repeat a key.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ CLUSTER_SETTINGS: Mapping[str, str] = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -1,10 +1,8 @@
 """Member records delivered as JSON lines.
 
-Each line is parsed as a variant, which keeps every value's own type, and each
-field is then read on its own: a value of an unexpected type gives NULL for that
-field and the record stays.  A line counts only if it is one valid JSON object.
-Escaped and raw non-ASCII text read the same.  An object that repeats a key is
-not accepted.
+A line counts only if it is one valid JSON object.  A value of an unexpected
+type gives NULL for its field and the record stays; where an object repeats a
+key, the last value counts.  Escaped and raw non-ASCII text read the same.
 """
 
 from __future__ import annotations
@@ -19,41 +17,32 @@ FIELDS = {
     "phoneNumbers": "array<struct<type: string, number: string>>", "children": "array<string>",
     "spouse": "string", "favorite": "string",
 }
-#: What a value must be to be read as one of these types, as variants name it.
-KINDS = {"boolean": "BOOLEAN%", "struct": "OBJECT%", "array": "ARRAY%"}
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def line_object(doc: Column) -> Column:
-    """The JSON object that a line holds, as a variant; NULL unless it holds just one.
+def is_one_object(doc: Column) -> Column:
+    """Whether a line holds one JSON object and nothing else.
 
-    The parser stops after the first complete value and forgives single quotes.
-    So the line has to parse both as a field's value and as an array's only
-    item: whatever follows the object breaks one of the two.
+    The parser stops after the first complete value.  So the line is parsed as
+    a field with another one behind it, its hash: whatever follows the object
+    hides that field, adds a third or makes the whole invalid.
     """
-    field = F.try_parse_json(F.concat(F.lit('{"d":'), doc, F.lit("}")))
-    item = F.try_parse_json(F.concat(F.lit("["), doc, F.lit("]")))
-    inner = F.try_variant_get(field, "$.d", "variant")
-    alone = F.try_variant_get(item, "$[1]", "variant").isNull() & item.isNotNull()
-    return F.when(alone & F.schema_of_variant(inner).startswith("OBJECT"), inner)
-
-
-def _field(value: Column, name: str, kind: str) -> Column:
-    found = F.try_variant_get(value, f"$.{name}", kind)
-    shape = KINDS.get(kind.split("<")[0])
-    if shape:
-        found = F.when(F.schema_of_variant(F.try_variant_get(value, f"$.{name}", "variant")).like(shape), found)
-    return found.alias(name)
+    mark = F.xxhash64(doc).cast("string")
+    fields = F.from_json(F.concat(F.lit('{"line":'), doc, F.lit(',"end":'), mark, F.lit("}")), "map<string, string>",
+                         STRICT)
+    alone = (F.size(fields) == 2) & (fields["end"] == mark) & doc.rlike(r"^\s*\{")
+    return F.coalesce(alone, F.lit(False))
 
 
 def parsed_members(docs: DataFrame) -> DataFrame:
-    """``file, line_no, doc, v, m, is_object`` for every non-empty line.
+    """``file, line_no, doc, is_object, m`` for every non-empty line, ``m`` being its known fields.
 
-    ``v`` is the line's object, ``m`` its known fields, and ``is_object`` is
-    true when the line is one JSON object.
+    Unpacking both from an array keeps later filters on them from being moved
+    below the parsing, which would then run once more for each.
     """
-    return (docs.where(F.col("doc") != "").withColumn("v", line_object(F.col("doc")))
-            .withColumn("is_object", F.col("v").isNotNull())
-            .withColumn("m", F.struct(*(_field(F.col("v"), n, k) for n, k in FIELDS.items()))))
+    schema = ", ".join(f"{name} {kind}" for name, kind in FIELDS.items())
+    line = F.struct(is_one_object(F.col("doc")).alias("is_object"), F.from_json("doc", schema, STRICT).alias("m"))
+    return docs.where(F.col("doc") != "").select("file", "line_no", "doc", F.inline(F.array(line)))
 
 
 def _age() -> Column:

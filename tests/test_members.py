@@ -75,6 +75,16 @@ def test_trailing_text_is_quarantined(spark):
     assert [r.first_name for r in members.flatten_members(parsed).collect()] == ["Bo"]
 
 
+def test_repeated_keys_and_loose_json(spark):
+    # Made-up lines: repeated keys count by their last value; other lines are no valid object.
+    good = ['{"firstName": "Ana", "firstName": "Bo", "address": {"city": "X", "city": "Y"}}']
+    bad = ['{"a": 1}, "b": 2', '{"a": 1}} x', '{"a": 1}, "end": 1} x', "{'a': 1}", '{"a": NaN}', '"{}"', "{}{}"]
+    rows = [("members_3.json", i, line) for i, line in enumerate(good + bad)]
+    parsed = members.parsed_members(spark.createDataFrame(rows, schemas.MEMBER_DOCS))
+    assert [(r.first_name, r.city) for r in members.flatten_members(parsed).collect()] == [("Bo", "Y")]
+    assert {r.doc for r in members.quarantined_members(parsed).collect()} == set(bad)
+
+
 def _python_flat(doc: str):
     """Plain-Python reading of the flattening rules, for comparison."""
     try:
