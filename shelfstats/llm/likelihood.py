@@ -9,9 +9,9 @@ the leaves of a Huffman tree: a word's probability is that of the turns on the
 way to it, so each has one of its own at the cost of a few turns.  The other
 words share one leaf and are told apart by their spelling, letter by letter.
 
-Training takes one pass for each place in a run of words, so that every
-word of every document is predicted once.  In each pass every core trains a copy
-of the network on its share of the text, and the next pass starts from the
+The network never sees the word that it predicts, so it trains on every word of
+every document once.  The documents are dealt to slices.  Every core trains a copy
+of the network on its share of a slice, and the next slice starts from the
 average of the copies.  A larger corpus gives each copy more to learn from.
 """
 
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstats.llm.storage import stored
-from shelfstats.llm.textual import Words, mixed, text_blocks
+from shelfstats.llm.textual import Words, text_blocks
 from shelfstats.sources.tables import read_table
 
 #: The vocabulary has this many words for each square root of the corpus's words.
@@ -34,7 +34,7 @@ GROWTH = 8
 OFFSETS = (-2, -1, 1, 2)
 HIDDEN = 16
 WIDTH = HIDDEN + 1
-MASK_EVERY = 16
+SLICES = 16
 BATCH = 1024
 RATE = 0.1
 PARTS = 32
@@ -227,8 +227,8 @@ def count_vocabulary(texts: DataFrame, growth: float = GROWTH) -> Vocabulary:
     return Vocabulary(hashes.view(np.uint64), times, total - int(times.sum()))
 
 
-def numbered_texts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Store each text as numbers, and teach the vocabulary how its other words are spelled."""
+def numbered_texts(texts: DataFrame, vocabulary: Vocabulary, slices: int) -> DataFrame:
+    """Store each text as ``numbers`` in one ``slice``, and teach the vocabulary how its other words are spelled."""
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
     pair = pa.struct([("pair", pa.int32()), ("times", pa.int64())])
 
@@ -251,28 +251,18 @@ def numbered_texts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array([None], pa.binary()), pa.array([listed], pa.list_(pair))],
                                          names=["numbers", "pairs"])
 
-    rows = stored(texts.mapInArrow(number, "numbers binary, pairs array<struct<pair:int,times:long>>"), "numbered-texts")
+    rows = stored(texts.mapInArrow(number, "numbers binary, pairs array<struct<pair:int,times:long>>")
+                  .withColumn("slice", F.pmod(F.monotonically_increasing_id(), F.lit(slices)).cast("int")),
+                  "numbered-texts", "slice")
     spelled = np.zeros(1 << 16)
     for r in rows.select(F.inline("pairs")).groupBy("pair").agg(F.sum("times").alias("times")).collect():
         spelled[r.pair] = r.times
     vocabulary.spell(spelled)
-    return rows.select("numbers").where("numbers is not null")
+    return rows.select("slice", "numbers").where("numbers is not null")
 
 
-def masked_in(turn: int, texts: list[np.ndarray], mask_every: int) -> np.ndarray:
-    """Which words of numbered texts to predict in a pass: one of each run, each word in one pass.
-
-    The choice depends on a text alone, so it holds however the texts are dealt out.
-    """
-    sizes = np.array([len(t) for t in texts])
-    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    salt = np.repeat(np.array([t[0] if len(t) else 0 for t in texts], dtype=np.uint64) << np.uint64(32), sizes)
-    shift = mixed(salt + (place // mask_every).astype(np.uint64)) % np.uint64(mask_every)
-    return (place + shift.astype(np.int64)) % mask_every == turn
-
-
-def train_network(docs: DataFrame, text: str = "text", mask_every: int = MASK_EVERY) -> WindowNetwork:
-    """Train on every word of all texts, one in ``mask_every`` in each pass.
+def train_network(docs: DataFrame, text: str = "text", slices: int = SLICES) -> WindowNetwork:
+    """Train on every word of all texts, one slice of the texts after another.
 
     The copies are averaged as they arrive, each row of weights by how often a
     copy used it, so words that few copies meet learn as fast as others.
@@ -283,18 +273,17 @@ def train_network(docs: DataFrame, text: str = "text", mask_every: int = MASK_EV
     network = WindowNetwork.fresh(vocabulary)
     if not vocabulary.other:
         return network
-    rows = numbered_texts(texts, vocabulary).coalesce(context.defaultParallelism)
-    for turn in range(mask_every):
+    rows = numbered_texts(texts, vocabulary, slices)
+    for turn in range(slices):
         shared = context.broadcast(network)
 
-        def learn(batches, shared=shared, turn=turn):
+        def learn(batches, shared=shared):
             own = Learner(shared.value)
             outside = own.network.vocabulary.outside
             edge = np.full(2, outside, dtype=np.int32)
             for _, block in text_blocks(batches, "numbers"):
-                texts = [np.frombuffer(n, dtype=np.int32)[:-2] for n in block]
                 numbers = np.concatenate([edge, np.frombuffer(b"".join(block), dtype=np.int32)])
-                at = np.flatnonzero(numbers != outside)[masked_in(turn, texts, mask_every)]
+                at = np.flatnonzero(numbers != outside)
                 own.train(numbers[at], neighbours(numbers, at))
             if own.used.any():
                 yield pa.RecordBatch.from_arrays(
@@ -312,7 +301,8 @@ def train_network(docs: DataFrame, text: str = "text", mask_every: int = MASK_EV
                 [pa.array([key[0].as_py()], pa.int32()), pa.array([mean.astype(np.float32).tobytes()], pa.binary())],
                 names=["part", "changes"])
 
-        found = (rows.mapInArrow(learn, "part int, changes binary").groupBy("part")
+        dealt = rows.where(F.col("slice") == turn).select("numbers").coalesce(context.defaultParallelism)
+        found = (dealt.mapInArrow(learn, "part int, changes binary").groupBy("part")
                  .applyInArrow(average, "part int, changes binary").collect())
         if found:
             moved = np.concatenate([np.frombuffer(r.changes, dtype=np.float32) for r in sorted(found)])

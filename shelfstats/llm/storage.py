@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from shelfstats.workspace import fresh_dir
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
+def stored(df: DataFrame, label: str, *by: str) -> DataFrame:
+    """Write ``df`` to the shared folder, a folder for each value of ``by``, and read it back.
 
     Later steps start from the files, so a lost executor costs a reread and
     not a recomputation, and the plan that made ``df`` is cut off.
     """
     path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

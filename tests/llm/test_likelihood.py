@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shelfstats.llm import likelihood
-from shelfstats.llm.likelihood import OFFSETS, Vocabulary, WindowNetwork, masked_in
+from shelfstats.llm.likelihood import OFFSETS, Vocabulary, WindowNetwork
 from shelfstats.llm.textual import Words
 from shelfstats.sources.tables import read_table
 
@@ -65,12 +65,15 @@ def test_scores_word_by_word(spark):
         assert len(split) >= 100 or abs(got[i][1] - total) < 1e-3
 
 
-def test_every_word_is_predicted_once():
-    texts = [np.arange(n, dtype=np.int32) for n in (0, 1, 5, 16, 100, 1001)]
-    turns = np.stack([masked_in(turn, texts, 16) for turn in range(16)])
-    assert (turns.sum(axis=0) == 1).all()
-    apart = np.concatenate([masked_in(3, [t], 16) for t in texts])
-    assert (apart == turns[3]).all()
+def test_every_word_is_in_one_slice(spark):
+    # Made-up texts, one of them without words.
+    texts = ["", "a b c", "a a", *(f"b {'c ' * n}" for n in range(100))]
+    table = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    known = vocabulary_of("abc")
+    rows = likelihood.numbered_texts(table, known, 4).collect()
+    assert {r.slice for r in rows} == {0, 1, 2, 3}
+    held = [np.frombuffer(r.numbers, dtype=np.int32)[:-2].tolist() for r in rows]
+    assert sorted(held) == sorted(known.numbers(Words([t.encode()]))[2:-2].tolist() for t in texts)
 
 
 def test_vocabulary_grows_and_tells_words_apart(spark):
