@@ -48,6 +48,8 @@ CACHED_CHARS = 24
 #: merge across it, since a space can only open a token there.
 _SAFE_CUT = re.compile(r" (?=\S)(?<=\S )")
 _MARKS = ".,;:!?*&$%#|"
+#: How byte-level vocabularies write a space.
+_SPACE = "\u0120"
 
 
 class Pieces(dict):
@@ -70,14 +72,20 @@ class Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         word = piece.rstrip(_MARKS)
         if len(word) < len(piece) and word.isalpha() and self.by_piece:
-            marks = piece[len(word):]
-            found = self[word] + (self.marks.get(marks) or self.marks.setdefault(marks, self._encode(marks)))
+            found = self[word] + self.of_marks(piece[len(word):])
         else:
             found = self._encode(self.before + piece)
-        if len(self) < CACHED_PIECES and len(piece) <= CACHED_CHARS:
-            self[piece] = found
+        self.keep({piece: found})
         return found
 
+    def of_marks(self, marks: str) -> bytes:
+        return self.marks.get(marks) or self.marks.setdefault(marks, self._encode(marks))
+
+    def keep(self, found: dict[str, bytes]) -> None:
+        """Keep short pieces at hand as long as there is room."""
+        if len(self) < CACHED_PIECES:
+            self.update((piece, ids) for piece, ids in found.items() if len(piece) <= CACHED_CHARS)
+
 
 class Encoder:
     """Token ids of texts as bytes, with the ids of frequent pieces kept at hand."""
@@ -90,12 +98,45 @@ class Encoder:
                          and not any(" " in t["content"] for t in settings.get("added_tokens", [])))
         self.first = Pieces(tokenizer, "", self.by_piece)
         self.later = Pieces(tokenizer, " ", self.by_piece)
+        self.opens = np.zeros(max(tokenizer.get_vocab().values(), default=0) + 1, dtype=bool)
+        self.opens[[i for token, i in tokenizer.get_vocab().items() if token.startswith(_SPACE)]] = True
 
     def __call__(self, text: str) -> bytes:
         if not self.by_piece:
             return self.first[text]
         first, *later = _SAFE_CUT.split(text)
-        return self.first[first] + b"".join(map(self.later.__getitem__, later))
+        found = list(map(self.later.get, later))
+        gaps = [i for i, ids in enumerate(found) if not ids]
+        if gaps:
+            new = self._encoded({later[i] for i in gaps})
+            for i in gaps:
+                found[i] = new.get(later[i]) or self.later[later[i]]
+        return self.first[first] + b"".join(found)
+
+    def _encoded(self, pieces: set[str]) -> dict[str, bytes]:
+        """Ids of the pieces without a space of their own, encoded together.
+
+        That is far quicker than one by one.  Each piece follows a space, so the
+        ids that open with one tell the pieces apart.
+        """
+        plain = {}
+        for piece in pieces:
+            word = piece.rstrip(_MARKS)
+            if word.isalpha():
+                plain[piece] = word
+            elif " " not in piece and not piece[-1].isspace():
+                plain[piece] = piece
+        words = {word: self.later.get(word) for word in plain.values()}
+        asked = [word for word, ids in words.items() if not ids]
+        if asked:
+            ids = np.array(self.later.tokenizer.encode(" " + " ".join(asked), add_special_tokens=False).ids)
+            at = (np.append(np.flatnonzero(self.opens[ids]), len(ids)) * self.later.kind.itemsize).tolist()
+            held = ids.astype(self.later.kind).tobytes()
+            words.update(zip(asked, map(held.__getitem__, map(slice, at, at[1:])), strict=True))
+        new = {piece: words[word] if word == piece else words[word] + self.later.of_marks(piece[len(word):])
+               for piece, word in plain.items()}
+        self.later.keep(new)
+        return new
 
 
 def id_kind(tokenizer: Tokenizer) -> np.dtype:
@@ -165,8 +206,11 @@ class TokenFile:
 
 
 def file_bases(sizes: DataFrame) -> DataFrame:
-    """Add ``base``, the tokens in all files before each, to ``file, tokens`` (one row a file)."""
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    """``file, base`` with the tokens in all files before each, from ``file, first, tokens`` (one row a file).
+
+    Files stand by the ``first`` id in them; their names are no guide beyond 100,000 files.
+    """
+    before = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     return sizes.select("file", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base"))
 
 
@@ -199,7 +243,7 @@ def read_token_files(spark: SparkSession, path: str, kind: str | np.dtype = "<u2
     found = files.select("path", content).mapInArrow(
         documents, "file string, doc_id long, begin long, n_tokens long, ids_crc32 long")
     found = stored(found, "token-index")
-    bases = file_bases(found.groupBy("file").agg(F.sum("n_tokens").alias("tokens")))
+    bases = file_bases(found.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("tokens")))
     return found.join(bases, "file").select(
         F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), (F.col("base") + F.col("begin")).alias("start"),
         "n_tokens", "ids_crc32")

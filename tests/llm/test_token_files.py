@@ -53,3 +53,10 @@ def test_round_trip(spark, tmp_path):
 def test_empty_and_repeated(spark, rows):
     index = token_files.token_index(spark, spark.createDataFrame(rows, SCHEMA), MODEL).collect()
     assert sorted((r.doc_id for r in index), key=str) == sorted((r[0] for r in rows), key=str)
+
+
+def test_files_stand_by_their_ids(spark):
+    sizes = spark.createDataFrame([("part-99999", 5, 10), ("part-100000", 8, 20), ("part-00001", 1, 3)],
+                                  "file string, first long, tokens long")
+    assert {r.file: r.base for r in token_files.file_bases(sizes).collect()} == {
+        "part-00001": 0, "part-99999": 3, "part-100000": 13}
