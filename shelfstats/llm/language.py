@@ -10,7 +10,6 @@ makes the reported probability match how often the prediction is right.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +25,6 @@ GRAMS = 3
 TRAINING_DOCS = 3000
 HOLD_OUT = 5
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +58,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 for a text without letters."""
-        if not self.languages or text is None or not _LETTER.search(text):
+        if not self.languages or text is None or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         columns, values = self.features(text)
         chances = softmax(values @ self.weights[columns] / self.temperature)

@@ -153,13 +153,13 @@ class Items:
             low, high = np.searchsorted(self.keys, keys, "left"), np.searchsorted(self.keys, keys, "right")
             count = high - low
             entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-            starts.append(np.repeat(at, count) - self.places[entry])
+            # An item that lacks its first words may open a block.
+            starts.append(np.maximum(np.repeat(at, count) - self.places[entry], 0))
             items.append(self.items[entry])
         starts, items = np.concatenate(starts), np.concatenate(items)
         pairs = np.unique(np.stack([starts, items]), axis=1)
         starts, items = pairs[0], pairs[1]
-        inside = (starts >= 0) & (starts < len(values))
-        starts, items = starts[inside], items[inside]
+        starts, items = starts[starts < len(values)], items[starts < len(values)]
         padded = np.append(values, np.zeros(int(self.lengths.max()), dtype=np.uint64))
         met = np.zeros(len(starts), dtype=bool)
         for table, bucket in enumerate(self.buckets):

@@ -33,10 +33,11 @@ def test_most_weights_are_zero(model):
 
 
 def test_odd_texts(spark, model):
-    rows = [(1, None), (2, ""), (3, " 12 ... _"), (4, "the " * 300_000), (None, "the tea"), (4, "the")]
+    rows = [(1, None), (2, ""), (3, " 12 ... _"), (4, "the " * 300_000), (None, "the tea"), (4, "the"),
+            (5, "² ½ Ⅷ")]
     got = {(r.doc_id, r.lang_pred) for r in language.predict_languages(
         spark.createDataFrame(rows, "doc_id int, text string"), model).collect()}
-    assert got == {(1, "und"), (2, "und"), (3, "und"), (4, "en"), (None, "en")}
+    assert got == {(1, "und"), (2, "und"), (3, "und"), (4, "en"), (None, "en"), (5, "und")}
 
 
 def test_nothing_to_learn_from(spark):

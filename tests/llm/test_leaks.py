@@ -58,6 +58,13 @@ def test_finds_edited_items(spark):
     assert len(planted & {(r.doc_id, r.item_id) for r in found}) >= 0.98 * len(planted)
 
 
+def test_first_document_lacks_the_first_word(spark):
+    item = [f"w{i}" for i in range(12)]
+    docs = spark.createDataFrame([(1, " ".join(item[1:] + ["and", "more"]))], "doc_id int, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")
+    assert [(r.doc_id, r.edits) for r in find_leaks(docs, items).collect()] == [(1, 1)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id int, text string")
     items = spark.createDataFrame([(1, "a b c")], "item_id int, text string")
