@@ -41,7 +41,7 @@ from shelfstats.workspace import fresh_dir
 END_ID = 2
 FILE_BYTES = 16_000_000
 NO_ID = -(1 << 63)
-CACHED_PIECES = 600_000
+CACHED_PIECES = 300_000
 CACHED_CHARS = 24
 
 #: A single space between two other characters.  Byte-level vocabularies never
