@@ -115,6 +115,26 @@ def daily_consumers(lines: DataFrame) -> DataFrame:
             .withColumn("consumers_7d", F.sum("consumers").over(week)))
 
 
+def daily_consumers_revisions(lines: DataFrame) -> DataFrame:
+    """``source, day, known_on, revision, consumers, change``: each day's figure as files for it arrived.
+
+    ``known_on`` is the UTC date of a file's earliest delivery; later ones
+    bring nothing new.  ``consumers`` is the day's sum over all files that had
+    arrived by the end of that date, ``change`` what that date added.  The
+    running sum sees one row per source, day and date of arrival.
+    """
+    rows, _ = ingest_sales_files(lines)
+    files = rows.groupBy("source", "file").agg(F.sum("consumer").alias("consumers"))
+    arrivals = lines.groupBy("file").agg(F.min("arrived_at").alias("arrival"))
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("arrival") / 86400).cast("int"))
+    news = (files.withColumn("day", file_date(F.col("file"))).where(F.col("day").isNotNull())
+            .join(arrivals, "file").groupBy("source", "day", utc_day.alias("known_on"))
+            .agg(F.coalesce(F.sum("consumers"), F.lit(0)).alias("change")))
+    so_far = Window.partitionBy("source", "day").orderBy("known_on")
+    return news.select("source", "day", "known_on", F.row_number().over(so_far).alias("revision"),
+                       F.sum("change").over(so_far).alias("consumers"), "change")
+
+
 # Expected-result SQL (DuckDB) over a table named ``landing_lines``.
 DAILY_CONSUMERS_SQL = """
 WITH r AS (SELECT source, file, consumer,
@@ -133,6 +153,23 @@ SELECT c.source, c.day, COALESCE(n_files, 0) AS n_files, COALESCE(n_rows, 0) AS
 FROM c LEFT JOIN d ON c.source = d.source AND c.day = d.day
 """
 
+DAILY_CONSUMERS_REVISIONS_SQL = """
+WITH r AS (SELECT source, file, consumer,
+                  CASE WHEN regexp_full_match(split_part(file, '_', 3), '[0-9]{8}')
+                       THEN CAST(try_strptime(split_part(file, '_', 3), '%Y%m%d') AS DATE) END AS day
+           FROM (""" + INGEST_CONSUMPTION_FILES_SQL + """)),
+     a AS (SELECT file, CAST(MIN(arrived_at) AS DATE) AS known_on FROM landing_lines GROUP BY file),
+     k AS (SELECT r.*, known_on FROM r JOIN a ON r.file = a.file WHERE day IS NOT NULL),
+     f AS (SELECT d.source, d.day, d.known_on,
+                  (SELECT COALESCE(SUM(consumer), 0) FROM k
+                   WHERE k.source = d.source AND k.day = d.day AND k.known_on <= d.known_on) AS consumers
+           FROM (SELECT DISTINCT source, day, known_on FROM k) d)
+SELECT source, day, known_on, CAST(ROW_NUMBER() OVER w AS INTEGER) AS revision,
+       CAST(consumers AS BIGINT) AS consumers,
+       CAST(consumers - COALESCE(LAG(consumers) OVER w, 0) AS BIGINT) AS change
+FROM f WINDOW w AS (PARTITION BY source, day ORDER BY known_on)
+"""
+
 DUPLICATE_FILE_DELIVERIES_SQL = """
 WITH d AS (SELECT file, arrived_at FROM landing_lines GROUP BY file, arrived_at),
      f AS (SELECT file, COUNT(*) AS n_deliveries, MIN(arrived_at) AS first_arrival,

@@ -65,6 +65,30 @@ def branch_consumers(demand: DataFrame) -> DataFrame:
     return demand.groupBy("branch").agg(F.sum("consumers").alias("consumers"))
 
 
+def branch_consumer_range(menu: DataFrame, sales: DataFrame) -> DataFrame:
+    """``branch, consumers_min, consumers_max``: the least and most consumers a branch can have had.
+
+    A sale was made at one of the branches that list its product in its source.
+    If only one does, the sale is that branch's for certain.  Otherwise any of
+    them may have made it, so positive counts raise only the largest total and
+    negative ones lower only the smallest.  Keying errors are left out.
+
+    Sales are summed and branches counted per product before the two meet.
+    """
+    consumer = F.col("consumer")
+    totals = plausible_sales(sales).groupBy(*KEYS).agg(
+        F.sum(F.when(consumer > 0, consumer)).alias("gained"), F.sum(F.when(consumer < 0, consumer)).alias("lost"))
+    listed = menu.select("branch", *KEYS).distinct()
+    alone = listed.groupBy(*KEYS).agg((F.count(F.lit(1)) == 1).alias("alone"))
+    gained, lost = (F.coalesce(name, F.lit(0)) for name in ("gained", "lost"))
+    bounds = totals.join(alone, KEYS).select(
+        *KEYS, F.when(F.col("alone"), gained + lost).otherwise(lost).alias("low"),
+        F.when(F.col("alone"), gained + lost).otherwise(gained).alias("high"))
+    return listed.join(bounds, KEYS, "left").groupBy("branch").agg(
+        F.coalesce(F.sum("low"), F.lit(0)).alias("consumers_min"),
+        F.coalesce(F.sum("high"), F.lit(0)).alias("consumers_max"))
+
+
 def branch_demand_share(menu: DataFrame, sales: DataFrame) -> DataFrame:
     """Each branch's demand for a product against the product's chain total.
 
@@ -161,6 +185,19 @@ SELECT d.branch, d.product, d.consumers, CAST(chain_consumers AS BIGINT) AS chai
 FROM d JOIN c ON d.product = c.product
 """
 
+BRANCH_CONSUMER_RANGE_SQL = f"""
+WITH m AS (SELECT DISTINCT source, product, branch FROM listings),
+     s AS (SELECT * FROM consumption WHERE consumer < {KEYING_ERROR}),
+     p AS (SELECT s.consumer, m.branch,
+                  (SELECT COUNT(*) FROM m o WHERE o.source = s.source AND o.product = s.product) = 1 AS alone
+           FROM s JOIN m ON m.source = s.source AND m.product = s.product)
+SELECT b.branch,
+       CAST(COALESCE(SUM(consumer) FILTER (WHERE alone OR consumer < 0), 0) AS BIGINT) AS consumers_min,
+       CAST(COALESCE(SUM(consumer) FILTER (WHERE alone OR consumer > 0), 0) AS BIGINT) AS consumers_max
+FROM (SELECT DISTINCT branch FROM listings) b LEFT JOIN p ON b.branch IS NOT DISTINCT FROM p.branch
+GROUP BY b.branch
+"""
+
 CHAIN_TOTAL_SQL = """
 SELECT CAST(SUM(consumer) AS BIGINT) AS consumers,
        CAST(COUNT(*) AS BIGINT) AS n_rows,

@@ -16,8 +16,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfstats.operators import (assortment, audit, deliveries, demand, menus, mix, picks, resampling,
-                                  significance, spelling, timeline, words)
+from shelfstats.operators import (assortment, audit, deliveries, demand, forecast, menus, mix, picks,
+                                  resampling, significance, spelling, timeline, words)
 from shelfstats.sources import landing, members, tables
 
 OVERLAP_LEFT = "Branch1"
@@ -94,6 +94,11 @@ def source_product_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand.source_totals(_sales(spark, tables_dir))
 
 
+def branch_consumer_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The least and most consumers each branch can have had."""
+    return demand.branch_consumer_range(_menu(spark, tables_dir), _sales(spark, tables_dir))
+
+
 def branch_demand_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each branch's demand as a share of the product's chain total."""
     return demand.branch_demand_share(_menu(spark, tables_dir), _sales(spark, tables_dir))
@@ -356,6 +361,16 @@ def late_file_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.late_file_arrivals(tables.landing_lines(spark, tables_dir))
 
 
+def daily_consumers_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each day's consumers were revised as later files arrived."""
+    return deliveries.daily_consumers_revisions(tables.landing_lines(spark, tables_dir))
+
+
+def daily_consumers_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two weeks of daily consumers ahead, and the same forecast for the last two known weeks."""
+    return forecast.daily_forecast(daily_consumers(spark, tables_dir))
+
+
 # Memo text.
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,10 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstats.operators import assortment, mix, picks, rolling, zorder
+from shelfstats.operators import assortment, households, mix, picks, rolling, zorder
 from shelfstats.operators.demand import KEYS, branch_demand, source_totals
 from shelfstats.plans import catalog, jobs
-from shelfstats.sources import landing, tables
+from shelfstats.sources import landing, members, tables
 from shelfstats.sources.files import read_csv, write_csv
 from shelfstats.workspace import fresh_dir, fresh_name
 
@@ -289,6 +289,12 @@ def delete_listing_rows(spark: SparkSession, tables_dir: str, product: str = job
                                staging_path=fresh_dir(spark, "staging"))
 
 
+def linked_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The household of every member record: all records linked by shared phone numbers."""
+    parsed = members.parsed_members(tables.member_docs(spark, tables_dir))
+    return households.linked_members(parsed.where("is_object"), members.member_phone_numbers(parsed))
+
+
 def partition_sales_by_source(spark: SparkSession, tables_dir: str,
                               table: str | None = None) -> DataFrame:
     """Store every sales row in a table partitioned by source; a filter on

@@ -65,6 +65,8 @@ CASES = [
     (jobs.members_by_favorite, members.MEMBERS_BY_FAVORITE_SQL),
     (jobs.member_phone_numbers, members.MEMBER_PHONE_NUMBERS_SQL),
     (jobs.branch_demand_share, demand.BRANCH_DEMAND_SHARE_SQL),
+    (jobs.branch_consumer_range, demand.BRANCH_CONSUMER_RANGE_SQL),
+    (jobs.daily_consumers_revisions, deliveries.DAILY_CONSUMERS_REVISIONS_SQL),
     (jobs.daily_consumers, deliveries.DAILY_CONSUMERS_SQL),
     (jobs.menu_suggestions, menus.MENU_SUGGESTIONS_SQL),
     (jobs.products_listed_together, menus.PRODUCTS_LISTED_TOGETHER_SQL),
