@@ -59,9 +59,9 @@ class Pieces(dict):
     them either, so ``word,`` takes its ids from those of ``word`` and ``,``.
     """
 
-    def __init__(self, tokenizer: Tokenizer, before: str, by_piece: bool):
+    def __init__(self, tokenizer: Tokenizer, before: str, by_piece: bool, room: int):
         super().__init__()
-        self.tokenizer, self.kind = tokenizer, id_kind(tokenizer)
+        self.tokenizer, self.kind, self.room = tokenizer, id_kind(tokenizer), room
         self.before, self.by_piece = before, by_piece
         self.marks: dict[str, bytes] = {}
 
@@ -83,21 +83,21 @@ class Pieces(dict):
 
     def keep(self, found: dict[str, bytes]) -> None:
         """Keep short pieces at hand as long as there is room."""
-        if len(self) < CACHED_PIECES:
+        if len(self) < self.room:
             self.update((piece, ids) for piece, ids in found.items() if len(piece) <= CACHED_CHARS)
 
 
 class Encoder:
     """Token ids of texts as bytes, with the ids of frequent pieces kept at hand."""
 
-    def __init__(self, model: str):
+    def __init__(self, model: str, room: int = CACHED_PIECES):
         tokenizer, settings = Tokenizer.from_str(model), json.loads(model)
         before = settings.get("pre_tokenizer") or {}
         self.by_piece = (before.get("type") == "ByteLevel" and before.get("use_regex", True)
                          and not before.get("add_prefix_space") and not settings.get("normalizer")
                          and not any(" " in t["content"] for t in settings.get("added_tokens", [])))
-        self.first = Pieces(tokenizer, "", self.by_piece)
-        self.later = Pieces(tokenizer, " ", self.by_piece)
+        self.first = Pieces(tokenizer, "", self.by_piece, room)
+        self.later = Pieces(tokenizer, " ", self.by_piece, room)
         self.opens = np.zeros(max(tokenizer.get_vocab().values(), default=0) + 1, dtype=bool)
         self.opens[[i for token, i in tokenizer.get_vocab().items() if token.startswith(_SPACE)]] = True
 
@@ -145,19 +145,21 @@ def id_kind(tokenizer: Tokenizer) -> np.dtype:
 
 
 @cache
-def _encoder(model: str) -> Encoder:
+def _encoder(model: str, room: int) -> Encoder:
     """One encoder for each worker process, so its pieces serve later tasks too."""
-    return Encoder(model)
+    return Encoder(model, room)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = END_ID,
                       doc_id: str = "doc_id", text: str = "text",
-                      file_bytes: int = FILE_BYTES) -> None:
+                      file_bytes: int = FILE_BYTES, cached_pieces: int = CACHED_PIECES) -> None:
     """Encode every text and write the files to the new folder ``path``.
 
     A null text has the end id alone.  Rows with a null id come first, and
     equal ids follow one another in any order.  ``file_bytes`` is the size of
-    text that goes into a file, roughly.
+    text that goes into a file, roughly.  Each worker process keeps the ids of
+    ``cached_pieces`` pieces of text at hand, about 350 bytes for each; fewer
+    take less memory and more time, and the files stay the same.
     """
     tokenizer = Tokenizer.from_file(tokenizer_file)
     model, kind = tokenizer.to_str(), id_kind(tokenizer)
@@ -167,7 +169,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def encode(batches):
-        encoder, ids, ends, total = _encoder(model), [], [], 0
+        encoder, ids, ends, total = _encoder(model, cached_pieces), [], [], 0
         for rows, texts in text_blocks(batches):
             lines = [encoder(t.decode()) for t in texts]
             sizes = np.array([len(x) // kind.itemsize + 1 for x in lines])
@@ -249,10 +251,11 @@ def read_token_files(spark: SparkSession, path: str, kind: str | np.dtype = "<u2
         "n_tokens", "ids_crc32")
 
 
-def token_index(spark: SparkSession, docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def token_index(spark: SparkSession, docs: DataFrame, tokenizer_file: str,
+                cached_pieces: int = CACHED_PIECES) -> DataFrame:
     """Write ``docs`` to token files in the shared folder and return their index."""
     path = fresh_dir(spark, "tokens")
-    write_token_files(docs, tokenizer_file, path)
+    write_token_files(docs, tokenizer_file, path, cached_pieces=cached_pieces)
     return read_token_files(spark, path, id_kind(Tokenizer.from_file(tokenizer_file)))
 
 
