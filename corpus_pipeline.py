@@ -15,6 +15,10 @@ from shelfstats.llm.storage import stored
 from shelfstats.sources.tables import read_table
 
 
+#: Worker processes live on from stage to stage, so the token stage keeps less in them than it would alone.
+CACHED_PIECES = 200_000
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules or are mostly boilerplate."""
     labels = read_table(spark, tables_dir, "labels")
@@ -39,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Write the token files and return their index."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return token_files.token_index(spark, docs, tokenizer)
+    return token_files.token_index(spark, docs, tokenizer, CACHED_PIECES)
 
 
 STAGES = [
