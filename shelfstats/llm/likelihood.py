@@ -32,8 +32,8 @@ from shelfstats.sources.tables import read_table
 #: The vocabulary has this many words for each square root of the corpus's words.
 GROWTH = 8
 OFFSETS = (-2, -1, 1, 2)
-HIDDEN = 16
-WIDTH = HIDDEN + 1
+#: Units of the hidden layer, the last of them always one: a row of weights fills one cache line.
+WIDTH = 16
 SLICES = 16
 BATCH = 1024
 RATE = 0.1
@@ -140,40 +140,40 @@ class WindowNetwork:
         return cls(vocabulary, weights)
 
     def forward(self, words: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Neighbours, hidden layer, and for all steps to the words: start, row, turn and its score."""
-        seen = self.weights[around].reshape(len(around), -1)
+        """Neighbours, hidden layer, and for all steps to the words: start, row, its weights, turn and its score."""
+        seen = self.weights.take(around.ravel(), axis=0).reshape(len(around), -1)
         hidden = np.tanh(seen @ self.weights[-len(OFFSETS) * WIDTH:])
         hidden[:, -1] = 1
         first = self.vocabulary.first
         sizes = first[words + 1] - first[words]
         start = np.cumsum(sizes) - sizes
-        steps = self.vocabulary.paths[np.arange(sizes.sum()) + np.repeat(first[words] - start, sizes)]
+        steps = self.vocabulary.paths.take(np.arange(sizes.sum()) + np.repeat(first[words] - start, sizes))
         rows, turn = (steps >> 1) + self.vocabulary.outside + 1, ((steps & 1) * 2 - 1).astype(np.float32)
-        above = np.repeat(hidden, sizes, axis=0)
-        return seen, hidden, above, start, rows, turn, turn * np.einsum("ij,ij->i", self.weights[rows], above)
+        above, held = np.repeat(hidden, sizes, axis=0), self.weights.take(rows, axis=0)
+        return seen, hidden, above, start, rows, held, turn, turn * np.einsum("ij,ij->i", held, above)
 
     def log_probabilities(self, words: np.ndarray, around: np.ndarray) -> np.ndarray:
         """Of each word's number given its neighbours."""
         found = np.zeros(len(words))
         for at in range(0, len(words) if self.vocabulary.other else 0, 4096):
-            *_, start, _, _, score = self.forward(words[at:at + 4096], around[at:at + 4096])
+            *_, start, _, _, _, score = self.forward(words[at:at + 4096], around[at:at + 4096])
             found[at:at + 4096] = np.add.reduceat(-np.log1p(np.exp(-np.maximum(score, -80))), start)
         return found
 
     def gradients(self, words: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of the summed log-probability: the rows it depends on, their slopes and how often each is used."""
-        seen, hidden, above, start, rows, turn, score = self.forward(words, around)
+        seen, hidden, above, start, rows, held, turn, score = self.forward(words, around)
         wrong = (turn / (1 + np.exp(np.minimum(score, 80))))[:, None]
-        inner = np.add.reduceat(wrong * self.weights[rows], start) * (1 - hidden * hidden)
+        inner = np.add.reduceat(wrong * held, start) * (1 - hidden * hidden)
         carry = self.weights[-len(OFFSETS) * WIDTH:]
         rows = np.concatenate([around.ravel(), rows])
         slopes = np.concatenate([(inner @ carry.T).reshape(-1, WIDTH), wrong * above])
         order = np.argsort(rows)
-        rows = rows[order]
+        rows = rows.take(order)
         begin = np.flatnonzero(np.diff(rows, prepend=-1))
         last = np.arange(len(self.weights) - len(carry), len(self.weights))
         return (np.concatenate([rows[begin], last]),
-                np.concatenate([np.add.reduceat(slopes[order], begin), seen.T @ inner]),
+                np.concatenate([np.add.reduceat(slopes.take(order, axis=0), begin), seen.T @ inner]),
                 np.concatenate([np.diff(begin, append=len(rows)), np.full(len(last), len(words))]))
 
 
@@ -189,9 +189,9 @@ class Learner:
     def train(self, words: np.ndarray, around: np.ndarray) -> None:
         for at in range(0, len(words), BATCH):
             rows, slopes, used = self.network.gradients(words[at:at + BATCH], around[at:at + BATCH])
-            total = self.total[rows] + slopes * slopes
+            total = self.total.take(rows, axis=0) + slopes * slopes
             self.total[rows] = total
-            self.network.weights[rows] += RATE * slopes / np.sqrt(total)
+            self.network.weights[rows] = self.network.weights.take(rows, axis=0) + RATE * slopes / np.sqrt(total)
             self.used[rows] += used
 
     def changes(self) -> np.ndarray:
