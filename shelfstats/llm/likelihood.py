@@ -38,6 +38,8 @@ SLICES = 16
 BATCH = 1024
 RATE = 0.1
 PARTS = 32
+#: A task counts this many words at once, in about 100 MB.
+COUNTED = 4_000_000
 
 
 def huffman_paths(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -121,6 +123,29 @@ def neighbours(numbers: np.ndarray, at: np.ndarray) -> np.ndarray:
     return numbers[at[:, None] + np.array(OFFSETS)]
 
 
+def sums_by_row(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct row, the sum of its slopes and their number; most rows occur once and need no sum."""
+    order = np.argsort(rows)
+    rows = rows.take(order)
+    begin = np.flatnonzero(np.diff(rows, prepend=-1))
+    used = np.diff(begin, append=len(rows))
+    found = slopes.take(order.take(begin), axis=0)
+    often = np.flatnonzero(used > 1)
+    if len(often):
+        several = slopes.take(order[np.repeat(used > 1, used)], axis=0)
+        found[often] = np.add.reduceat(several, np.cumsum(used[often]) - used[often])
+    return rows[begin], found, used
+
+
+def keep_memory() -> None:
+    """Make the allocator of this process keep what it frees.
+
+    It returns blocks to the system that are larger than any freed before, and
+    every batch would have to fetch its memory again.
+    """
+    np.empty(32_000_000, dtype=np.uint8)
+
+
 @dataclass
 class WindowNetwork:
     """Rows of weights: one for each number, one for each node of the tree, and those that
@@ -166,32 +191,30 @@ class WindowNetwork:
         wrong = (turn / (1 + np.exp(np.minimum(score, 80))))[:, None]
         inner = np.add.reduceat(wrong * held, start) * (1 - hidden * hidden)
         carry = self.weights[-len(OFFSETS) * WIDTH:]
-        rows = np.concatenate([around.ravel(), rows])
-        slopes = np.concatenate([(inner @ carry.T).reshape(-1, WIDTH), wrong * above])
-        order = np.argsort(rows)
-        rows = rows.take(order)
-        begin = np.flatnonzero(np.diff(rows, prepend=-1))
+        above *= wrong
+        rows, slopes, used = sums_by_row(np.concatenate([around.ravel(), rows]),
+                                         np.concatenate([(inner @ carry.T).reshape(-1, WIDTH), above]))
         last = np.arange(len(self.weights) - len(carry), len(self.weights))
-        return (np.concatenate([rows[begin], last]),
-                np.concatenate([np.add.reduceat(slopes.take(order, axis=0), begin), seen.T @ inner]),
-                np.concatenate([np.diff(begin, append=len(rows)), np.full(len(last), len(words))]))
+        return (np.concatenate([rows, last]), np.concatenate([slopes, seen.T @ inner]),
+                np.concatenate([used, np.full(len(last), len(words))]))
 
 
 class Learner:
-    """Trains a copy of a network in small batches with per-weight rates (AdaGrad)."""
+    """Trains a copy of a network in small batches with a rate for each row of weights (AdaGrad)."""
 
     def __init__(self, network: WindowNetwork):
         self.start = network.weights
         self.network = WindowNetwork(network.vocabulary, network.weights.copy())
-        self.total = np.ones_like(network.weights)
+        self.total = np.ones(len(network.weights), dtype=np.float32)
         self.used = np.zeros(len(network.weights), dtype=np.float32)
 
     def train(self, words: np.ndarray, around: np.ndarray) -> None:
         for at in range(0, len(words), BATCH):
             rows, slopes, used = self.network.gradients(words[at:at + BATCH], around[at:at + BATCH])
-            total = self.total.take(rows, axis=0) + slopes * slopes
+            total = self.total[rows] + np.einsum("ij,ij->i", slopes, slopes) / WIDTH
             self.total[rows] = total
-            self.network.weights[rows] = self.network.weights.take(rows, axis=0) + RATE * slopes / np.sqrt(total)
+            slopes *= (RATE / np.sqrt(total))[:, None]
+            self.network.weights[rows] = self.network.weights.take(rows, axis=0) + slopes
             self.used[rows] += used
 
     def changes(self) -> np.ndarray:
@@ -200,14 +223,26 @@ class Learner:
         return np.concatenate([moved, self.used[:, None]], axis=1)
 
 
+def counted(hashes: list[np.ndarray]) -> pa.RecordBatch:
+    """How often each hash occurs."""
+    found, times = np.unique(np.concatenate(hashes), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times, pa.int64())],
+                                      names=["word", "times"])
+
+
 def count_vocabulary(texts: DataFrame, growth: float = GROWTH) -> Vocabulary:
     """The most frequent words of all texts, more of them the more text there is."""
 
     def count(batches):
+        keep_memory()
+        held = []
         for _, block in text_blocks(batches):
-            found, times = np.unique(Words(block).hashes(), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times, pa.int64())],
-                                             names=["word", "times"])
+            held.append(Words(block).hashes())
+            if sum(map(len, held)) >= COUNTED:
+                yield counted(held)
+                held = []
+        if held:
+            yield counted(held)
 
     counts = stored(texts.mapInArrow(count, "word long, times long").groupBy("word")
                     .agg(F.sum("times").alias("times")), "word-counts")
@@ -233,6 +268,7 @@ def numbered_texts(texts: DataFrame, vocabulary: Vocabulary, slices: int) -> Dat
     pair = pa.struct([("pair", pa.int32()), ("times", pa.int64())])
 
     def number(batches):
+        keep_memory()
         known, pairs = shared.value, np.zeros(1 << 16, dtype=np.int64)
         for _, block in text_blocks(batches):
             words = Words(block)
@@ -278,6 +314,7 @@ def train_network(docs: DataFrame, text: str = "text", slices: int = SLICES) ->
         shared = context.broadcast(network)
 
         def learn(batches, shared=shared):
+            keep_memory()
             own = Learner(shared.value)
             outside = own.network.vocabulary.outside
             edge = np.full(2, outside, dtype=np.int32)
@@ -320,6 +357,7 @@ def score_documents(docs: DataFrame, network: WindowNetwork, doc_id: str = "doc_
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def score(batches):
+        keep_memory()
         known = shared.value.vocabulary
         for rows, texts in text_blocks(batches):
             words = Words(texts)
