@@ -11,6 +11,8 @@ from shelfstats.operators.demand import plausible_sales, source_totals
 LEAST_SIMILARITY = 0.4
 #: Two menus with a similarity of 0.4 agree in one of these bands with a chance of 0.95.
 BANDS, BAND_ROWS = 120, 4
+#: A menu's products are also held as bits in so many 64-bit numbers.
+BIT_WORDS = 8
 GROUP_SHARE = 0.25
 
 
@@ -65,49 +67,71 @@ def products_listed_together(menu: DataFrame) -> DataFrame:
                     (F.col("n_branches") * n_menus.scalar() / (F.col("n_a") * F.col("n_b"))).alias("lift")))
 
 
-def menu_bands(products: Column, bands: int = BANDS, rows: int = BAND_ROWS) -> Column:
-    """One hash per band of a menu's MinHash signature.
+def menu_bands(menus: DataFrame, bands: int = BANDS, rows: int = BAND_ROWS) -> DataFrame:
+    """``menu, band``: one hash per band of each menu's MinHash signature, from ``menu, ids``.
 
     For each of many hash functions, two menus have the same smallest product
     with a chance equal to their similarity; a band combines ``rows`` of these.
     """
-    ids = F.transform(products, lambda product: F.xxhash64(product))
+    smallest = [F.min(F.xxhash64("id", F.col("number") * rows + row)).alias(f"smallest{row}") for row in range(rows)]
+    return (menus.select("menu", F.explode("ids").alias("id"))
+            .select("menu", "id", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("number"))
+            .groupBy("menu", "number").agg(*smallest)
+            .select("menu", F.xxhash64("number", *(f"smallest{row}" for row in range(rows))).alias("band")))
 
-    def smallest(seed: Column) -> Column:
-        return F.array_min(F.transform(ids, lambda i: F.xxhash64(i, seed)))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                       lambda band: F.xxhash64(band, *(smallest(band * rows + row) for row in range(rows))))
+def menu_bits(ids: Column, words: int = BIT_WORDS) -> list[Column]:
+    """A menu's products as bits, a few of which may fall on the same place.
+
+    Two menus differ in at least as many products as in bits.
+    """
+    def bits(word: int) -> Column:
+        return F.aggregate(ids, F.lit(0).cast("bigint"), lambda held, i: F.when(
+            F.pmod(i, F.lit(words)) == word,
+            held.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(i, 58).cast("int")))
+        ).otherwise(held))
+
+    return [bits(word).alias(f"bits{word}") for word in range(words)]
 
 
 def similar_branches(menu: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     """``branch_a, branch_b, n_common, similarity`` of branches with similar menus.
 
     Similarity is the number of products that both list, divided by the number
-    that either lists.  Only menus that agree in a band are compared, then
-    exactly; about one in twenty pairs at the limit is missed, and fewer above
-    it.  Equal menus are compared as one, so none of their pairs is missed.
+    that either lists.  Only menus that agree in a band are compared; about one
+    in twenty pairs at the limit is missed, and fewer above it.  Equal menus are
+    compared as one, so none of their pairs is missed.
+
+    Popular products bring many menus together that are not alike.  Each row
+    therefore has what a comparison needs, and the join compares bits before it
+    counts common products, so only similar menus leave it.
     """
     branches = (menu.select("branch", "product").dropna().groupBy("branch")
                 .agg(F.array_sort(F.collect_set("product")).alias("products"))
-                .withColumn("menu", F.sha2(F.to_json("products"), 256)))
-    menus = branches.groupBy("menu").agg(F.first("products").alias("products"))
-    banded = menus.select("menu", F.explode(menu_bands(F.col("products"))).alias("band"))
-    close = (banded.withColumnRenamed("menu", "menu_a").join(banded.withColumnRenamed("menu", "menu_b"), "band")
-             .where(F.col("menu_a") < F.col("menu_b")).select("menu_a", "menu_b").distinct())
-    both, size_a, size_b = F.size(F.array_intersect("products_a", "products_b")), F.size("products_a"), \
-        F.size("products_b")
-    compared = (close.join(menus.toDF("menu_a", "products_a"), "menu_a")
-                .join(menus.toDF("menu_b", "products_b"), "menu_b")
-                .select("menu_a", "menu_b", both.cast("bigint").alias("n_common"),
-                        (both / (size_a + size_b - both)).alias("similarity"))
-                .where(F.col("similarity") >= least))
-    same = menus.select(F.col("menu").alias("menu_a"), F.col("menu").alias("menu_b"),
-                        F.size("products").cast("bigint").alias("n_common"), F.lit(1.0).alias("similarity"))
+                .select("branch", "products", F.unhex(F.sha2(F.to_json("products"), 256)).alias("menu")))
+    tasks = int(menu.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    menus = (branches.repartition(tasks, "menu").groupBy("menu").agg(F.first("products").alias("products"))
+             .select("menu", F.transform("products", lambda product: F.xxhash64(product)).alias("ids")))
+    banded = (menu_bands(menus).join(menus.select("menu", "ids", *menu_bits(F.col("ids"))).hint("merge"), "menu")
+              .repartition(tasks, "band"))
+    one, other = (banded.toDF(*(f"{c}_{side}" for c in banded.columns)) for side in "ab")
+    sizes = F.size("ids_a") + F.size("ids_b")
+    differing = sum((F.bit_count(F.col(f"bits{w}_a").bitwiseXOR(F.col(f"bits{w}_b"))) for w in range(BIT_WORDS)),
+                    F.lit(0))
+    both = F.array(F.size(F.array_intersect("ids_a", "ids_b")))
+    found = F.transform(both, lambda n: F.struct(n.cast("bigint").alias("n_common"),
+                                                 (n / (sizes - n)).alias("similarity")))
+    # As a generator, the count runs once and after the join: within the join's condition it slows every comparison.
+    compared = (one.join(other.hint("merge"), (F.col("band_a") == F.col("band_b")) & (F.col("menu_a") < F.col("menu_b"))
+                         & (differing <= sizes * ((1 - least) / (1 + least)) + 1e-6))
+                .select("menu_a", "menu_b", F.inline(F.filter(found, lambda pair: pair["similarity"] >= least)))
+                .distinct())
+    same = branches.groupBy("menu").agg(F.first(F.size("products")).cast("bigint").alias("n_common")).select(
+        F.col("menu").alias("menu_a"), F.col("menu").alias("menu_b"), "n_common", F.lit(1.0).alias("similarity"))
     one, other = F.col("one"), F.col("other")
     return (compared.union(same)
-            .join(branches.select(F.col("menu").alias("menu_a"), F.col("branch").alias("one")), "menu_a")
-            .join(branches.select(F.col("menu").alias("menu_b"), F.col("branch").alias("other")), "menu_b")
+            .join(branches.select(F.col("menu").alias("menu_a"), F.col("branch").alias("one")).hint("merge"), "menu_a")
+            .join(branches.select(F.col("menu").alias("menu_b"), F.col("branch").alias("other")).hint("merge"), "menu_b")
             .where((F.col("menu_a") != F.col("menu_b")) | (one < other))
             .select(F.least(one, other).alias("branch_a"), F.greatest(one, other).alias("branch_b"),
                     "n_common", "similarity"))

@@ -76,6 +76,11 @@ def test_similar_menus(spark, odd_dir, made_up):
     assert all(pair in got for pair, (_, similarity) in want.items() if similarity == 1)
 
 
+def test_comparing_menus_broadcasts_nothing(spark, small_dir):
+    plan = jobs.similar_branches(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "Broadcast" not in plan
+
+
 def test_product_groups(spark):
     rng = random.Random(3)
     rows = [(f"Branch{b}", f"p{p}") for b in range(40) for p in range(9) if rng.random() < 0.75]
